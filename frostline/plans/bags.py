@@ -74,3 +74,72 @@ def set_union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def set_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.set_difference(_bags(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw ``number_bags`` table, stating what the
+# jobs above return.
+
+SUMMARY_STATS_SQL = """
+SELECT bag, min(value) AS min, max(value) AS max,
+       CAST(sum(value) AS DOUBLE) / count(value) AS avg,
+       count(value) AS count, CAST(sum(value) AS BIGINT) AS sum
+FROM number_bags GROUP BY bag
+"""
+
+COUNT_AND_MAX_SQL = """
+SELECT bag, count(*) AS rows, max(value) AS max FROM number_bags GROUP BY bag
+"""
+
+PROJECT_RECIPROCAL_SQL = """
+SELECT bag, value, CASE WHEN value <> 0 THEN 1.0 / value END AS reciprocal FROM number_bags
+"""
+
+RECIPROCAL_SUM_SQL = """
+SELECT bag, sum(CASE WHEN value <> 0 THEN 1.0 / value END) AS reciprocal_sum
+FROM number_bags GROUP BY bag
+"""
+
+FILTER_DIVISIBLE_SQL = """
+SELECT bag, value FROM number_bags
+WHERE value IS NOT NULL AND value % 5 = 0 AND value % 7 = 0
+"""
+
+TAKE_ORDERED_SQL = """
+SELECT bag, rank, value FROM (
+  SELECT bag, value, row_number() OVER (PARTITION BY bag ORDER BY value) AS rank
+  FROM number_bags WHERE value IS NOT NULL)
+WHERE rank <= 10
+"""
+
+DISTINCT_ROWS_SQL = """
+SELECT DISTINCT bag, value FROM number_bags
+"""
+
+SET_INTERSECT_SQL = """
+SELECT value FROM number_bags WHERE bag = 'left'
+INTERSECT
+SELECT value FROM number_bags WHERE bag = 'right'
+"""
+
+SET_UNION_SQL = """
+SELECT value FROM number_bags WHERE bag = 'left'
+UNION
+SELECT value FROM number_bags WHERE bag = 'right'
+"""
+
+SET_UNION_ALL_SQL = """
+SELECT value FROM number_bags WHERE bag = 'left'
+UNION ALL
+SELECT value FROM number_bags WHERE bag = 'right'
+"""
+
+SET_DIFFERENCE_SQL = """
+SELECT 'left_minus_right' AS direction, l.value FROM number_bags l
+WHERE l.bag = 'left' AND NOT EXISTS (
+  SELECT 1 FROM number_bags r WHERE r.bag = 'right' AND r.value IS NOT DISTINCT FROM l.value)
+UNION ALL
+SELECT 'right_minus_left' AS direction, r.value FROM number_bags r
+WHERE r.bag = 'right' AND NOT EXISTS (
+  SELECT 1 FROM number_bags l WHERE l.bag = 'left' AND l.value IS NOT DISTINCT FROM r.value)
+"""
