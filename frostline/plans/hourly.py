@@ -11,8 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions import sqltext as q
 from frostline.operators import frost
 from frostline.operators.spatial import nearest_station
+from frostline.plans import climate as climate_sql
 from frostline.session import output_root
 from frostline.sources.ghcnd import parse_stations
 from frostline.sources.hourly import dropped_hourly_lines, parse_hourly_obs, parse_hourly_stations
@@ -157,3 +159,136 @@ def frost_report(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
         row = df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("part"), "rows")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, stating what the jobs return.
+
+HOURLY_STATIONS_SQL = f"""
+SELECT * FROM (
+  SELECT {q.as_int(q.cut('line', 0, 6))} AS station_id,
+         {q.as_date8(q.cut('line', 6, 15))} AS from_date,
+         {q.as_date8(q.cut('line', 15, 24))} AS to_date,
+         {q.as_double(q.cut('line', 24, 40))} AS elevation,
+         {q.as_double(q.cut('line', 40, 53))} AS latitude,
+         {q.as_double(q.cut('line', 53, 61))} AS longitude,
+         {q.nullif_empty(q.blanks(q.cut('line', 61, 142)))} AS name,
+         {q.nullif_empty(q.blanks(q.cut('line', 142)))} AS state
+  FROM hourly_station_lines WHERE line_no > 2 AND line <> '')
+WHERE station_id IS NOT NULL
+"""
+
+_HOURLY_FIELDS = f"""
+f AS (SELECT file_name, line_no, line,
+             list_transform(string_split(line, ';'), lambda x: {q.strip_ascii_space('x')}) AS fs
+      FROM hourly_obs_lines),
+p AS (SELECT *, {q.as_int('fs[1]', trim=False)} AS station_id,
+             CASE WHEN regexp_full_match(fs[2], '[0-9]{{10}}')
+                  THEN CAST(try_strptime(substr(fs[2], 1, 8), '%Y%m%d') AS DATE) END AS date,
+             CASE WHEN regexp_full_match(fs[2], '[0-9]{{10}}')
+                  AND CAST(substr(fs[2], 9, 2) AS INTEGER) BETWEEN 0 AND 23
+                  THEN CAST(substr(fs[2], 9, 2) AS INTEGER) END AS hour,
+             {q.as_int('fs[3]', trim=False)} AS quality,
+             {q.as_double('fs[4]', trim=False)} AS temperature,
+             {q.as_double('fs[5]', trim=False)} AS humidity,
+             upper(fs[1]) = 'STATIONS_ID' AS is_header,
+             {q.strip_ascii_space('line')} = '' AS is_empty
+      FROM f)
+"""
+
+HOURLY_OBS_SQL = f"""
+WITH {_HOURLY_FIELDS}
+SELECT station_id, date, hour, year(date) AS year, quality, temperature, humidity
+FROM p WHERE NOT is_header AND NOT is_empty AND len(fs) >= 5
+  AND station_id IS NOT NULL AND date IS NOT NULL AND hour IS NOT NULL
+"""
+
+LOAD_HOURLY_ARCHIVE_SQL = f"""
+SELECT 'hourly_stations' AS table_name, count(*) AS rows, max(to_date) AS max_date
+FROM ({HOURLY_STATIONS_SQL})
+UNION ALL
+SELECT 'hourly_obs', count(*), max(date) FROM ({HOURLY_OBS_SQL})
+"""
+
+HOURLY_DAILY_TEMPERATURE_STATS_SQL = f"""
+SELECT station_id, date, count(*) AS readings, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature, avg(temperature) AS mean_temperature
+FROM ({HOURLY_OBS_SQL}) WHERE temperature IS NOT NULL AND temperature <> -999
+GROUP BY station_id, date
+"""
+
+DAILY_FROST_FLAGS_SQL = f"""
+SELECT station_id, date, year(date) AS year, max(temperature) AS max_temperature,
+       CASE WHEN max(temperature) < 0 THEN 1 ELSE 0 END AS frost
+FROM ({HOURLY_OBS_SQL}) GROUP BY station_id, date
+"""
+
+YEARLY_FROST_DAYS_SQL = f"""
+SELECT station_id, year, CAST(sum(frost) AS BIGINT) AS frost_days
+FROM ({DAILY_FROST_FLAGS_SQL}) GROUP BY station_id, year
+"""
+
+FIRST_LAST_FROST_SQL = f"""
+SELECT station_id, year, min(date) AS first_frost, max(date) AS last_frost,
+       count(*) AS frost_days
+FROM ({DAILY_FROST_FLAGS_SQL}) WHERE frost = 1 GROUP BY station_id, year
+"""
+
+FROST_DAY_HISTOGRAM_SQL = f"""
+SELECT frost_days, count(*) AS stations FROM ({YEARLY_FROST_DAYS_SQL})
+WHERE year = {DEFAULT_YEAR} GROUP BY frost_days
+"""
+
+_SEARCH = " OR ".join(f"contains(lower(name), lower('{t}'))" for t in DEFAULT_TERMS)
+
+STATION_SEARCH_SQL = f"""
+SELECT DISTINCT station_id, name FROM ({HOURLY_STATIONS_SQL})
+WHERE name IS NOT NULL AND ({_SEARCH})
+"""
+
+FROST_ROLLING_MEANS_SQL = f"""
+SELECT station_id, year, frost_days,
+       avg(frost_days) OVER (PARTITION BY station_id ORDER BY year
+                             ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS mean_5,
+       avg(frost_days) OVER (PARTITION BY station_id ORDER BY year
+                             ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS mean_20
+FROM ({YEARLY_FROST_DAYS_SQL})
+WHERE station_id IN (SELECT station_id FROM ({STATION_SEARCH_SQL}))
+"""
+
+ELEVATION_FROST_CORR_SQL = f"""
+SELECT year, corr FROM (
+  SELECT y.year, {q.pearson('s.elevation', 'y.frost_days')} AS corr
+  FROM ({YEARLY_FROST_DAYS_SQL}) y JOIN ({HOURLY_STATIONS_SQL}) s USING (station_id)
+  WHERE s.elevation IS NOT NULL GROUP BY y.year)
+WHERE corr IS NOT NULL
+"""
+
+STATION_LOCATIONS_SQL = f"""
+SELECT DISTINCT station_id, longitude, latitude FROM ({HOURLY_STATIONS_SQL})
+WHERE longitude IS NOT NULL AND latitude IS NOT NULL
+"""
+
+STATION_DURATION_SQL = f"""
+SELECT station_id, year(to_date) - year(from_date) AS duration,
+       (greatest(year(to_date) - year(from_date), 0) + 1) * 6 AS weight
+FROM ({HOURLY_STATIONS_SQL}) WHERE from_date IS NOT NULL AND to_date IS NOT NULL
+"""
+
+NEAREST_DAILY_STATION_SQL = f"""
+WITH h AS (SELECT DISTINCT station_id, latitude, longitude FROM ({HOURLY_STATIONS_SQL})
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+     d AS (SELECT DISTINCT station_id, latitude, longitude FROM ({climate_sql.STATIONS_SQL})
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+     pairs AS (
+       SELECT h.station_id, h.latitude, h.longitude, d.station_id AS daily_station_id,
+              2 * 6371.0 * asin(least(1.0, sqrt(
+                pow(sin(radians(d.latitude - h.latitude) / 2), 2)
+                + cos(radians(h.latitude)) * cos(radians(d.latitude))
+                  * pow(sin(radians(d.longitude - h.longitude) / 2), 2)))) AS distance_km
+       FROM h, d)
+SELECT station_id, latitude, longitude, daily_station_id, distance_km FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id, latitude, longitude
+                               ORDER BY distance_km, daily_station_id) AS r FROM pairs)
+WHERE r = 1
+"""

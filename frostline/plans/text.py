@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions import sqltext as q
 from frostline.operators import text as tx
 from frostline.session import output_root
 from frostline.sources.corpus import parse_lexicon, scan_corpus as _scan_corpus, scan_text_lines as _lines
@@ -97,3 +98,96 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.approx_distinct_words(_text_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, stating what the jobs return.
+
+SCAN_CORPUS_SQL = """
+SELECT regexp_extract(path, '[^/]*$') AS doc, path, text FROM corpus_files
+"""
+
+TEXT_LINES_SQL = r"""
+WITH a AS (
+  SELECT path, CASE WHEN text = '' THEN []
+                    WHEN regexp_matches(text, '(\r\n|\r|\n)$')
+                    THEN list_slice(regexp_split_to_array(text, '\r\n|\r|\n'), 1,
+                                    len(regexp_split_to_array(text, '\r\n|\r|\n')) - 1)
+                    ELSE regexp_split_to_array(text, '\r\n|\r|\n') END AS arr
+  FROM corpus_files)
+SELECT path, CAST(generate_subscripts(arr, 1) AS BIGINT) AS line_no, unnest(arr) AS value FROM a
+"""
+
+TOTAL_CHARS_SQL = f"""
+SELECT CAST(coalesce(sum(length(value)), 0) AS BIGINT) AS chars FROM ({TEXT_LINES_SQL})
+"""
+
+CHAR_FREQUENCY_SQL = f"""
+SELECT ch, count(*) AS count
+FROM (SELECT unnest(regexp_extract_all(value, '(?s).')) AS ch FROM ({TEXT_LINES_SQL}))
+GROUP BY ch
+"""
+
+DISTINCT_CHARS_SQL = f"SELECT count(*) AS distinct_chars FROM ({CHAR_FREQUENCY_SQL})"
+
+_WORDS = f"""
+list_filter(regexp_split_to_array(lower(regexp_replace(value, '[[:punct:]]', ' ', 'g')),
+                                  '{q.WS_CLASS}+'), lambda w: w <> '')
+"""
+
+WORD_FREQUENCY_SQL = f"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest({_WORDS}) AS word FROM ({TEXT_LINES_SQL})) GROUP BY word
+"""
+
+TOP_CHARS_SQL = f"""
+SELECT * FROM (SELECT row_number() OVER (ORDER BY count DESC, ch) AS rank, ch, count
+               FROM ({CHAR_FREQUENCY_SQL})) WHERE rank <= 20
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT * FROM (SELECT row_number() OVER (ORDER BY count DESC, word) AS rank, word, count
+               FROM ({WORD_FREQUENCY_SQL})) WHERE rank <= 20
+"""
+
+LEXICON_SQL = f"""
+SELECT DISTINCT lower({q.strip_ws('fs[2]')}) AS word, lower({q.strip_ws('fs[1]')}) AS language
+FROM (SELECT string_split(line, ',') AS fs FROM lexicon_lines)
+WHERE len(fs) = 2 AND {q.strip_ws('fs[1]')} <> '' AND {q.strip_ws('fs[2]')} <> ''
+"""
+
+DOCUMENT_VOCABULARY_SQL = f"""
+SELECT DISTINCT doc, word FROM (
+  SELECT regexp_extract(path, '[^/]*$') AS doc,
+         unnest(list_filter(
+           regexp_split_to_array(lower(regexp_replace(text, '[[:punct:]]', ' ', 'g')), '[ \\t\\r\\n]+'),
+           lambda w: w <> '' AND NOT regexp_full_match(w, '{q.WS_CLASS}+'))) AS word
+  FROM corpus_files)
+"""
+
+LANGUAGE_SCORES_SQL = f"""
+SELECT v.doc, l.language, count(*) AS score
+FROM ({DOCUMENT_VOCABULARY_SQL}) v JOIN ({LEXICON_SQL}) l USING (word)
+GROUP BY v.doc, l.language
+"""
+
+DETECT_LANGUAGE_SQL = f"""
+SELECT doc, language, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc ORDER BY score DESC, language) AS r
+  FROM ({LANGUAGE_SCORES_SQL}))
+WHERE r = 1
+"""
+
+DOCUMENTS_PER_LANGUAGE_SQL = f"""
+SELECT row_number() OVER (ORDER BY count(*) DESC, language) AS rank, language,
+       count(*) AS documents
+FROM ({DETECT_LANGUAGE_SQL}) GROUP BY language
+"""
+
+WORD_FREQUENCY_BY_LANGUAGE_SQL = f"""
+SELECT d.language, w.word, count(*) AS count
+FROM (SELECT regexp_extract(path, '[^/]*$') AS doc, unnest({_WORDS}) AS word
+      FROM ({TEXT_LINES_SQL})) w
+JOIN ({DETECT_LANGUAGE_SQL}) d USING (doc)
+GROUP BY d.language, w.word
+"""

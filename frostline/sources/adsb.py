@@ -50,7 +50,9 @@ def _message_time(date: Column, field: Column) -> Column:
         short_ok, F.regexp_extract(field, _SHORT_TIME, 2)).cast("int")
     sec = F.when(long_ok, F.regexp_extract(field, _LONG_TIME, 3)).when(
         short_ok, F.lit("0")).cast("decimal(16,6)")
-    return F.try_make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), h, mi, sec)
+    in_range = h.between(0, 23) & mi.between(0, 59) & (sec < 60)
+    return F.when(in_range, F.try_make_timestamp_ntz(
+        F.year(date), F.month(date), F.dayofmonth(date), h, mi, sec))
 
 
 def adsb_fields(raw: DataFrame, line: str = "line") -> DataFrame:
