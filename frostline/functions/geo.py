@@ -16,7 +16,9 @@ def haversine_km(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM) -> Col
     lat1, lon1, lat2, lon2 = (F.radians(col_of(c)) for c in (lat1, lon1, lat2, lon2))
     a = (F.pow(F.sin((lat2 - lat1) / 2), 2)
          + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2))
-    return 2 * radius * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    root = F.sqrt(a)
+    # Clamp rounding above 1 without ``least``, which would turn NULL into 1.
+    return 2 * radius * F.asin(F.when(root > 1.0, F.lit(1.0)).otherwise(root))
 
 
 def unit_vector(lat, lon) -> tuple[Column, Column, Column]:

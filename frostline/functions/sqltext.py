@@ -57,3 +57,10 @@ def pearson(x: str, y: str) -> str:
     """Correlation that is NULL for fewer than two pairs or a constant column."""
     return (f"(CASE WHEN regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
             f"THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END)")
+
+
+def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str, radius: float = 6371.0) -> str:
+    """Great-circle distance in km; NULL when a coordinate is NULL."""
+    root = (f"sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) "
+            f"* cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))")
+    return f"(2 * {radius} * asin(CASE WHEN {root} > 1 THEN 1.0 ELSE {root} END))"

@@ -211,9 +211,6 @@ TRACK_LENGTH_KM_SQL = f"""
 WITH p AS (SELECT *, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon
            FROM ({TRACK_POINTS_SQL}) WINDOW w AS (PARTITION BY aircraft ORDER BY file_name, line_no))
 SELECT aircraft, count(*) AS points,
-       coalesce(sum(2 * 6371.0 * asin(least(1.0, sqrt(
-         pow(sin(radians(latitude - plat) / 2), 2)
-         + cos(radians(plat)) * cos(radians(latitude)) * pow(sin(radians(longitude - plon) / 2), 2))))),
-         0.0) AS length_km
+       coalesce(sum({q.haversine_km('plat', 'plon', 'latitude', 'longitude')}), 0.0) AS length_km
 FROM p GROUP BY aircraft
 """

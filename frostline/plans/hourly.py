@@ -282,10 +282,7 @@ WITH h AS (SELECT DISTINCT station_id, latitude, longitude FROM ({HOURLY_STATION
            WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
      pairs AS (
        SELECT h.station_id, h.latitude, h.longitude, d.station_id AS daily_station_id,
-              2 * 6371.0 * asin(least(1.0, sqrt(
-                pow(sin(radians(d.latitude - h.latitude) / 2), 2)
-                + cos(radians(h.latitude)) * cos(radians(d.latitude))
-                  * pow(sin(radians(d.longitude - h.longitude) / 2), 2)))) AS distance_km
+              {q.haversine_km('h.latitude', 'h.longitude', 'd.latitude', 'd.longitude')} AS distance_km
        FROM h, d)
 SELECT station_id, latitude, longitude, daily_station_id, distance_km FROM (
   SELECT *, row_number() OVER (PARTITION BY station_id, latitude, longitude
