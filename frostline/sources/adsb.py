@@ -21,71 +21,74 @@ MIN_MESSAGE_FIELDS = 8
 # Message types of airborne position (3) and surface position (2) reports.
 POSITION_TYPES = ["2", "3"]
 
-_DATE = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
-_LONG_TIME = r"^([0-9]{2}):([0-9]{2}):([0-9]{2}\.[0-9]{3})$"
-_SHORT_TIME = r"^([0-9]{2})([0-9]{2})$"
+_DATE = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
+_LONG_TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+_SHORT_TIME = r"^[0-9]{4}$"
+# Characters Python's str.strip() removes from ASCII text.
+_ASCII_SPACE = " \t\n\r\x0b\x0c"
 
 
-def _message_date(field: Column) -> Column:
-    ok = field.rlike(_DATE)
-    y = F.regexp_extract(field, _DATE, 1).cast("int")
-    m = F.regexp_extract(field, _DATE, 2).cast("int")
-    d = F.regexp_extract(field, _DATE, 3).cast("int")
-    return F.when(ok, F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)).cast("date"))
-
-
-def _message_hour(field: Column) -> Column:
-    head = F.when(field.contains(":"), F.substring_index(field, ":", 1)).otherwise(
-        F.substring(field, 1, 2))
-    hour = F.when(head.rlike(r"^[0-9]+$"), head.try_cast("int"))
-    return F.when(hour.between(0, 23), hour)
-
-
-def _message_time(date: Column, field: Column) -> Column:
-    long_ok = field.rlike(_LONG_TIME)
-    short_ok = field.rlike(_SHORT_TIME)
-    h = F.when(long_ok, F.regexp_extract(field, _LONG_TIME, 1)).when(
-        short_ok, F.regexp_extract(field, _SHORT_TIME, 1)).cast("int")
-    mi = F.when(long_ok, F.regexp_extract(field, _LONG_TIME, 2)).when(
-        short_ok, F.regexp_extract(field, _SHORT_TIME, 2)).cast("int")
-    sec = F.when(long_ok, F.regexp_extract(field, _LONG_TIME, 3)).when(
-        short_ok, F.lit("0")).cast("decimal(16,6)")
-    in_range = h.between(0, 23) & mi.between(0, 59) & (sec < 60)
-    return F.when(in_range, F.try_make_timestamp_ntz(
-        F.year(date), F.month(date), F.dayofmonth(date), h, mi, sec))
+def _strip(c: Column) -> Column:
+    return F.trim(c, F.lit(_ASCII_SPACE))
 
 
 def adsb_fields(raw: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``fields`` (trimmed comma-separated fields) and ``is_message``."""
-    fields = F.transform(F.split(drop_trailing_cr(F.col(line)), ",", -1), trim_space)
+    """Add ``fields`` (the comma-separated fields, untrimmed) and ``is_message``."""
+    fields = F.split(drop_trailing_cr(F.col(line)), ",", -1)
     return (raw.withColumn("fields", fields)
             .withColumn("is_message", (F.size("fields") >= MIN_MESSAGE_FIELDS)
-                        & (F.get(F.col("fields"), 0) == "MSG")))
+                        & (_strip(F.get(F.col("fields"), 0)) == "MSG")))
 
 
 MESSAGE_COLUMNS = ["file_name", "line_no", "msg_type", "aircraft", "msg_date", "msg_hour",
                    "msg_time", "latitude", "longitude"]
 
 
-def message_columns(fields: Column) -> list[Column]:
+def _parse_messages(staged: DataFrame, keep: list[str]) -> DataFrame:
+    """Message fields in three steps; each step names what the next one
+    reuses, so every field is trimmed and parsed once per line."""
     def f(i: int) -> Column:
-        return F.get(fields, i)
-
-    date = _message_date(f(6))
-    return [f(1).alias("msg_type"),
-            blank_to_null(f(4)).alias("aircraft"),
-            date.alias("msg_date"),
-            _message_hour(f(7)).alias("msg_hour"),
-            F.when(date.isNotNull(), _message_time(date, f(7))).alias("msg_time"),
-            as_double(f(14), trim=False).alias("latitude"),
-            as_double(f(15), trim=False).alias("longitude")]
+        return _strip(F.get(F.col("fields"), i))
+
+    step1 = staged.select(*keep, f(1).alias("msg_type"), f(4).alias("_ac"), f(6).alias("_d"),
+                          f(7).alias("_t"), f(14).alias("_lat"), f(15).alias("_lon"))
+    d_ok = F.col("_d").rlike(_DATE)
+    d_parts = F.split("_d", "/")
+    long_ok = F.col("_t").rlike(_LONG_TIME)
+    short_ok = F.col("_t").rlike(_SHORT_TIME)
+    t_parts = F.split("_t", ":")
+    head = F.when(F.col("_t").contains(":"), F.substring_index("_t", ":", 1)).otherwise(
+        F.substring("_t", 1, 2))
+    step2 = step1.select(
+        *keep, "msg_type", blank_to_null(F.col("_ac")).alias("aircraft"),
+        F.when(d_ok, d_parts[0].cast("int")).alias("_y"),
+        F.when(d_ok, d_parts[1].cast("int")).alias("_m"),
+        F.when(d_ok, d_parts[2].cast("int")).alias("_dd"),
+        F.when(head.rlike(r"^[0-9]+$"), head.try_cast("int")).alias("_hh"),
+        F.when(long_ok, t_parts[0].cast("int")).when(short_ok, F.substring("_t", 1, 2).cast("int"))
+        .alias("_th"),
+        F.when(long_ok, t_parts[1].cast("int")).when(short_ok, F.substring("_t", 3, 2).cast("int"))
+        .alias("_tm"),
+        F.when(long_ok, t_parts[2].cast("decimal(16,6)")).when(short_ok, F.lit(0).cast("decimal(16,6)"))
+        .alias("_ts"),
+        as_double(F.col("_lat"), trim=False).alias("latitude"),
+        as_double(F.col("_lon"), trim=False).alias("longitude"))
+    day = F.try_make_timestamp_ntz("_y", "_m", "_dd", F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    in_range = (F.col("_th").between(0, 23) & F.col("_tm").between(0, 59)
+                & (F.col("_ts") < 60))
+    step3 = step2.select(
+        *keep, "msg_type", "aircraft", day.alias("msg_date"),
+        F.when(F.col("_hh").between(0, 23), F.col("_hh")).alias("msg_hour"),
+        F.when(in_range, F.try_make_timestamp_ntz("_y", "_m", "_dd", "_th", "_tm", "_ts"))
+        .alias("msg_time"),
+        "latitude", "longitude")
+    return step3
 
 
 def parse_adsb_messages(raw: DataFrame, line: str = "line") -> DataFrame:
     """One row per message line; other lines give none."""
     keep = [c for c in ("file_name", "line_no") if c in raw.columns]
-    staged = adsb_fields(raw, line=line).where("is_message")
-    return staged.select(*keep, *message_columns(F.col("fields")))
+    return _parse_messages(adsb_fields(raw, line=line).where("is_message"), keep)
 
 
 def quarantined_adsb_lines(raw: DataFrame, line: str = "line") -> DataFrame:

@@ -42,33 +42,43 @@ def parse_hourly_stations(lines: DataFrame, line: str = "line",
             .where(F.col("station_id").isNotNull()))
 
 
+# Characters Python's str.strip() removes from ASCII text.
+_ASCII_SPACE = " \t\n\r\x0b\x0c"
+
+
 def hourly_obs_lines(raw: DataFrame, line: str = "line") -> DataFrame:
     """Classify product lines and parse the fields of the data lines.
 
     Adds ``kind``: 'header', 'empty', 'data' or 'dropped' (fewer than five
     fields, or an invalid station id or timestamp), plus the parsed fields.
+    Each field is trimmed once and parsed once.
     """
-    fields = F.transform(F.split(F.col(line), ";", -1), trim_space)
-    stamp = F.get(F.col("_f"), 1)
-    stamp_ok = stamp.rlike(r"^[0-9]{10}$")
-    date = F.when(stamp_ok, F.try_to_date(F.substring(stamp, 1, 8), "yyyyMMdd"))
-    hour = F.when(stamp_ok, F.substring(stamp, 9, 2).cast("int"))
-    station_id = as_int(F.get(F.col("_f"), 0), trim=False)
-    staged = raw.withColumn("_f", fields).select(
-        "*",
-        station_id.alias("station_id"),
-        date.alias("date"),
-        F.when(hour.between(0, 23), hour).alias("hour"),
-        F.year(date).alias("year"),
-        as_int(F.get(F.col("_f"), 2), trim=False).alias("quality"),
-        as_double(F.get(F.col("_f"), 3), trim=False).alias("temperature"),
-        as_double(F.get(F.col("_f"), 4), trim=False).alias("humidity"))
-    kind = (F.when(F.upper(F.get(F.col("_f"), 0)) == HEADER_FIELD, "header")
-            .when(trim_space(F.col(line)) == "", "empty")
-            .when((F.size("_f") >= 5) & F.col("station_id").isNotNull()
+    keep = [c for c in raw.columns]
+    fields = F.split(F.col(line), ";", -1)
+
+    def f(i: int):
+        return F.trim(F.get(F.col("_f"), i), F.lit(_ASCII_SPACE))
+
+    step1 = raw.withColumn("_f", fields).select(
+        *keep, F.size("_f").alias("_n"), f(0).alias("_id"), f(1).alias("_ts"),
+        f(2).alias("_q"), f(3).alias("_t"), f(4).alias("_h"))
+    stamp_ok = F.col("_ts").rlike(r"^[0-9]{10}$")
+    hour = F.substring("_ts", 9, 2).cast("int")
+    step2 = step1.select(
+        *keep, "_n", "_id",
+        as_int(F.col("_id"), trim=False).alias("station_id"),
+        F.when(stamp_ok, F.try_to_date(F.substring("_ts", 1, 8), "yyyyMMdd")).alias("date"),
+        F.when(stamp_ok & hour.between(0, 23), hour).alias("hour"),
+        as_int(F.col("_q"), trim=False).alias("quality"),
+        as_double(F.col("_t"), trim=False).alias("temperature"),
+        as_double(F.col("_h"), trim=False).alias("humidity"))
+    kind = (F.when(F.upper("_id") == HEADER_FIELD, "header")
+            .when(F.trim(F.col(line), F.lit(_ASCII_SPACE)) == "", "empty")
+            .when((F.col("_n") >= 5) & F.col("station_id").isNotNull()
                   & F.col("date").isNotNull() & F.col("hour").isNotNull(), "data")
             .otherwise("dropped"))
-    return staged.withColumn("kind", kind).drop("_f")
+    return step2.select(*keep, "station_id", "date", "hour", F.year("date").alias("year"),
+                        "quality", "temperature", "humidity", kind.alias("kind"))
 
 
 HOURLY_OBS_COLUMNS = ["station_id", "date", "hour", "year", "quality", "temperature",
