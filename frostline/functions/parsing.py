@@ -9,7 +9,7 @@ fraction and exponent for decimals; no blanks inside, no words like NaN.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Whole-string patterns for the accepted number spellings.
@@ -85,3 +85,15 @@ def as_date8(c) -> Column:
 def base_name(path) -> Column:
     """The part of a path after its last '/'."""
     return F.substring_index(col_of(path), "/", -1)
+
+
+def parsed_once(df: DataFrame) -> DataFrame:
+    """Emit ``df``'s columns through a generator so they are computed once.
+
+    Catalyst moves filters below projections by substituting each column's
+    defining expression, so a filter on a parsed field would re-run the
+    whole line parser for every reference. Filters and projections never
+    cross a generator, so the parsed values are produced once per row and
+    later steps read them as plain columns.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

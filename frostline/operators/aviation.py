@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.functions.geo import haversine_km
+from frostline.functions.stats import exact_mean
 from frostline.functions.ordering import previous_row, running_max_before, running_sum
 from frostline.sources.adsb import MIN_MESSAGE_FIELDS, hour_slot, valid_messages
 
@@ -63,8 +64,8 @@ def aircraft_hourly_positions(messages: DataFrame) -> DataFrame:
     pos = (messages.where((F.col("msg_type") == "3") & F.col("aircraft").isNotNull()
                           & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
     return (slotted(pos).groupBy("aircraft", "slot")
-            .agg(F.count("*").alias("positions"), F.avg("latitude").alias("mean_latitude"),
-                 F.avg("longitude").alias("mean_longitude")))
+            .agg(F.count("*").alias("positions"), exact_mean("latitude").alias("mean_latitude"),
+                 exact_mean("longitude").alias("mean_longitude")))
 
 
 def aircraft_flight_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:

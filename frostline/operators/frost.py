@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostline.functions.stats import pearson
+from frostline.functions.stats import exact_mean, pearson
 from frostline.sources.hourly import MISSING_READING
 
 
@@ -24,7 +24,7 @@ def hourly_daily_temperature_stats(obs: DataFrame) -> DataFrame:
     return (obs.where(t.isNotNull() & (t != MISSING_READING))
             .groupBy("station_id", "date")
             .agg(F.count("*").alias("readings"), F.min(t).alias("min_temperature"),
-                 F.max(t).alias("max_temperature"), F.avg(t).alias("mean_temperature")))
+                 F.max(t).alias("max_temperature"), exact_mean(t).alias("mean_temperature")))
 
 
 def daily_frost_flags(obs: DataFrame) -> DataFrame:

@@ -160,7 +160,8 @@ FROM n GROUP BY aircraft, sid
 
 AIRCRAFT_HOURLY_POSITIONS_SQL = f"""
 SELECT aircraft, CAST(msg_date AS TIMESTAMP) + to_hours(msg_hour) AS slot, count(*) AS positions,
-       avg(latitude) AS mean_latitude, avg(longitude) AS mean_longitude
+       CAST(avg(CAST(latitude AS DECIMAL(38, 10))) AS DOUBLE) AS mean_latitude,
+       CAST(avg(CAST(longitude AS DECIMAL(38, 10))) AS DOUBLE) AS mean_longitude
 FROM ({ADSB_MESSAGES_SQL})
 WHERE msg_type = '3' AND aircraft IS NOT NULL AND msg_date IS NOT NULL AND msg_hour IS NOT NULL
   AND latitude IS NOT NULL AND longitude IS NOT NULL

@@ -18,7 +18,7 @@ from frostline.session import output_root
 from frostline.sources import sinks
 from frostline.sources.ghcnd import (
     malformed_daily_lines, parse_countries, parse_daily_obs, parse_inventory, parse_stations,
-    records_per_line, station_names)
+    station_names)
 from frostline.sources.tables import read_raw, write_table
 
 # Station the name lookup uses when no name is given.
@@ -109,13 +109,13 @@ def load_climate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, lines, characters and parsed records of the daily files.
 
-    Records per line are counted from the slots without unpacking them.
+    Two global aggregates with partial aggregation in every task: one over
+    the raw lines, one over the parsed records.
     """
     raw = _daily_raw(spark, data_dir)
     a = raw.agg(F.count_distinct("file_name").alias("files"), F.count("*").alias("lines"),
                 F.coalesce(F.sum(F.length("line")), F.lit(0)).cast("bigint").alias("characters"))
-    b = records_per_line(raw).agg(
-        F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"))
+    b = parse_daily_obs(raw).agg(F.count("*").alias("records"))
     return a.join(b)
 
 

@@ -212,7 +212,8 @@ SELECT 'hourly_obs', count(*), max(date) FROM ({HOURLY_OBS_SQL})
 
 HOURLY_DAILY_TEMPERATURE_STATS_SQL = f"""
 SELECT station_id, date, count(*) AS readings, min(temperature) AS min_temperature,
-       max(temperature) AS max_temperature, avg(temperature) AS mean_temperature
+       max(temperature) AS max_temperature,
+       CAST(avg(CAST(temperature AS DECIMAL(38, 10))) AS DOUBLE) AS mean_temperature
 FROM ({HOURLY_OBS_SQL}) WHERE temperature IS NOT NULL AND temperature <> -999
 GROUP BY station_id, date
 """

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.parsing import (
-    DOUBLE_PATTERN, as_double, blank_to_null, drop_trailing_cr, trim_space)
+    DOUBLE_PATTERN, as_double, blank_to_null, drop_trailing_cr, parsed_once, trim_space)
 from frostline.functions.text import ANY_WHITESPACE
 
 MIN_MESSAGE_FIELDS = 8
@@ -82,7 +82,7 @@ def _parse_messages(staged: DataFrame, keep: list[str]) -> DataFrame:
         F.when(in_range, F.try_make_timestamp_ntz("_y", "_m", "_dd", "_th", "_tm", "_ts"))
         .alias("msg_time"),
         "latitude", "longitude")
-    return step3
+    return parsed_once(step3)
 
 
 def parse_adsb_messages(raw: DataFrame, line: str = "line") -> DataFrame:

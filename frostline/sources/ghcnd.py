@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.parsing import (
-    INT_PATTERN, as_double, as_int, blank_to_null, cut, drop_trailing_cr, trim_blanks)
+    as_double, as_int, blank_to_null, cut, drop_trailing_cr, trim_blanks)
 
 # Value marking a missing day in the daily files.
 MISSING_VALUE = -9999
@@ -87,22 +87,32 @@ def station_names(stations: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Daily observation files
 
+# One day slot: a 5-character value followed by 3 flag characters.
+_SLOT = r"(?s)(.{5}).{3}"
+# The 31 values joined by '|' must each be an integer once blanks are trimmed.
+_ALL_SLOTS_INTEGER = r"^( *[+-]?[0-9]+ *\|){31}$"
+_SLOT_AREA = DAYS_PER_LINE * 8
+
+
+def _slot_area(line: Column) -> Column:
+    return F.substring(line, 22, _SLOT_AREA)
+
+
 def _classified(raw: DataFrame, line: str, file_name: str | None) -> DataFrame:
-    """Non-empty lines with their 31 trimmed slot texts and ``well_formed``.
+    """Non-empty lines (one trailing CR dropped) with ``well_formed``.
 
-    The slot texts are cut once per line; the well-formedness test reads
-    them from that column, so it is evaluated once per line.
+    The slot test is a single pattern over the 31 values joined by '|', so
+    a line is checked with two regular-expression passes and no per-slot
+    function calls.
     """
     keep = [F.col(file_name)] if file_name else []
     staged = (raw.select(*keep, drop_trailing_cr(F.col(line)).alias("line"))
               .where(F.col("line") != ""))
-    slots = F.transform(F.sequence(F.lit(0), F.lit(DAYS_PER_LINE - 1)),
-                        lambda i: F.trim(F.substring(F.col("line"), i * 8 + 22, 5)))
-    staged = staged.withColumn("slots", slots)
-    slot_ok = F.forall("slots", lambda v: (v == str(MISSING_VALUE)) | v.rlike(INT_PATTERN))
+    joined = F.regexp_replace(_slot_area(F.col("line")), _SLOT, "$1|")
     month = as_int(cut("line", 15, 17))
-    well_formed = ((F.length("line") >= DAILY_LINE_LENGTH) & as_int(cut("line", 11, 15)).isNotNull()
-                   & month.between(1, 12) & slot_ok)
+    well_formed = ((F.length("line") >= DAILY_LINE_LENGTH)
+                   & as_int(cut("line", 11, 15)).isNotNull()
+                   & month.between(1, 12) & joined.rlike(_ALL_SLOTS_INTEGER))
     return staged.withColumn("well_formed", F.coalesce(well_formed, F.lit(False)))
 
 
@@ -110,17 +120,6 @@ def _month_start(year: Column, month: Column) -> Column:
     return F.make_date(year, month, F.lit(1))
 
 
-def records_per_line(raw: DataFrame, line: str = "line",
-                     file_name: str | None = "file_name") -> DataFrame:
-    """``(file_name, records)``: observation rows each non-empty line yields."""
-    lines = _classified(raw, line, file_name)
-    first = _month_start(as_int(cut("line", 11, 15)), as_int(cut("line", 15, 17)))
-    month_days = F.dayofmonth(F.last_day(first))
-    kept = F.size(F.filter("slots", lambda v, i: (v != str(MISSING_VALUE)) & (i < month_days)))
-    keep = [file_name] if file_name else []
-    return lines.select(*keep, F.when(F.col("well_formed"), kept).otherwise(0).alias("records"))
-
-
 OBS_COLUMNS = ["station_id", "country_code", "network_code", "year", "month", "day",
                "date", "element", "value"]
 
@@ -140,17 +139,19 @@ def parse_daily_obs(raw: DataFrame, elements: Sequence[str] | None = None,
         cut("line", 0, 11).alias("station_id"), cut("line", 0, 2).alias("country_code"),
         cut("line", 2, 3).alias("network_code"), as_int(cut("line", 11, 15)).alias("year"),
         as_int(cut("line", 15, 17)).alias("month"), cut("line", 17, 21).alias("element"),
-        "slots")
+        "line")
     if elements is not None:
         header = header.where(F.col("element").isin(list(elements)))
+    slots = F.regexp_extract_all(_slot_area(F.col("line")), F.lit(_SLOT), 1)
     days = header.select("station_id", "country_code", "network_code", "year", "month",
-                         "element", F.posexplode("slots").alias("pos", "slot"))
+                         "element", F.posexplode(slots).alias("pos", "raw_value"))
     first = _month_start(F.col("year"), F.col("month"))
-    return (days.where((F.col("slot") != str(MISSING_VALUE)) & (F.col("pos") < max_day)
+    text = F.trim("raw_value")
+    return (days.where((text != str(MISSING_VALUE)) & (F.col("pos") < max_day)
                        & (F.col("pos") < F.dayofmonth(F.last_day(first))))
             .select("station_id", "country_code", "network_code", "year", "month",
                     (F.col("pos") + 1).alias("day"), F.date_add(first, F.col("pos")).alias("date"),
-                    "element", F.col("slot").cast("int").alias("value")))
+                    "element", text.try_cast("int").alias("value")))
 
 
 def malformed_daily_lines(raw: DataFrame, line: str = "line",

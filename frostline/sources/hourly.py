@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.parsing import (
-    as_date8, as_double, as_int, blank_to_null, cut, trim_blanks, trim_space)
+    as_date8, as_double, as_int, blank_to_null, cut, parsed_once, trim_blanks)
 
 # Code used in the product files for a missing temperature or humidity.
 MISSING_READING = -999.0
@@ -63,7 +63,7 @@ def hourly_obs_lines(raw: DataFrame, line: str = "line") -> DataFrame:
         *keep, F.size("_f").alias("_n"), f(0).alias("_id"), f(1).alias("_ts"),
         f(2).alias("_q"), f(3).alias("_t"), f(4).alias("_h"))
     stamp_ok = F.col("_ts").rlike(r"^[0-9]{10}$")
-    hour = F.substring("_ts", 9, 2).cast("int")
+    hour = F.substring("_ts", 9, 2).try_cast("int")
     step2 = step1.select(
         *keep, "_n", "_id",
         as_int(F.col("_id"), trim=False).alias("station_id"),
@@ -77,8 +77,9 @@ def hourly_obs_lines(raw: DataFrame, line: str = "line") -> DataFrame:
             .when((F.col("_n") >= 5) & F.col("station_id").isNotNull()
                   & F.col("date").isNotNull() & F.col("hour").isNotNull(), "data")
             .otherwise("dropped"))
-    return step2.select(*keep, "station_id", "date", "hour", F.year("date").alias("year"),
-                        "quality", "temperature", "humidity", kind.alias("kind"))
+    return parsed_once(step2.select(
+        *keep, "station_id", "date", "hour", F.year("date").alias("year"),
+        "quality", "temperature", "humidity", kind.alias("kind")))
 
 
 HOURLY_OBS_COLUMNS = ["station_id", "date", "hour", "year", "quality", "temperature",
