@@ -95,7 +95,7 @@ def station_kmeans(points: DataFrame, k: int = 8, max_rounds: int = 50) -> DataF
     then moves each centre to the mean of its points (an empty cluster keeps
     its centre), until no assignment changes or ``max_rounds`` rounds ran.
     The ``k`` centres travel to the executors as literals; only ``k``
-    means per round come back to the driver.
+    means per round come back to the Spark driver.
     """
     shared_dir(points.sparkSession)
     pts = (points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
