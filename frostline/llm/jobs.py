@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm import (line_dedup, packing, quality, shingle_join, token_files, top_k_search,
-                           url_filter, vector_dedup)
+from frostline.llm import (line_dedup, packing, piece_transducer, quality, shingle_join,
+                           suffix_model, token_files, top_k_search, url_filter,
+                           vector_dedup)
 from frostline.session import run_root, shared_dir
 
 
@@ -88,3 +89,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                                    _table(spark, data_dir, "labels"), teaches=~fold("doc_id"))
     return scores.select("doc_id", fold("doc_id").alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of them is held out."""
+    return suffix_model.score_documents(_table(spark, data_dir, "documents"),
+                                        F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text decoded from them."""
+    return piece_transducer.encode_pieces(_table(spark, data_dir, "documents"),
+                                          _vocabulary("piece_bpe_32k.model"))
