@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from frostline.llm import (line_dedup, packing, piece_transducer, quality, shingle_join,
                            suffix_model, token_files, top_k_search, url_filter,
                            vector_dedup)
-from frostline.session import run_root, shared_dir
+from frostline.llm.shipping import ship_package
+from frostline.session import run_root
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -204,7 +204,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, teaches: Column | None = N
     sample = (known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .join(features.groupBy("doc_id").agg(F.first("features").alias("features")), "doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).toPandas())
-    x = np.array(sample["features"].tolist(), dtype=np.float64).reshape(len(sample), -1)
+    x = np.array(sample["features"].tolist(), dtype=np.float64).reshape(len(sample), 2 * DIMENSIONS + 3)
     network = Network(x, sample["quality"].to_numpy(dtype=np.float64))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,10 +43,12 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     first = spread(bounds[:-1], n)
     length = np.repeat(np.minimum(count, words), n)
     value = np.zeros(len(first), dtype=np.uint64)
+    short = length < words
     for k in range(words):
-        inside = length > k
         at = np.minimum(first + k, max(len(hashed) - 1, 0))
-        value = np.where(inside, mix64(value * _ROLL + hashed[at]), value)
+        value *= _ROLL
+        value += np.where(short & (length <= k), np.uint64(0), hashed[at]) if short.any() else hashed[at]
+    value = mix64(value)
     owner = np.repeat(np.arange(len(n)), n)
     order = np.argsort(value)
     order = order[np.argsort(owner[order].astype(np.uint32), kind="stable")]

@@ -32,6 +32,7 @@ BUCKET_CHARS = 16 << 20
 DISCOUNT = 0.75  # taken from each count and given to the shorter context
 WIDE_SHARE = 0.25  # the shorter context's share under very frequent contexts
 EVIDENCE = 1.0  # nats by which a kept context improves on its parent
+SPREAD_COUNT = 1 << 16  # contexts this frequent are kept and dealt over all buckets
 _WIDE = np.uint32(0xFFFFFFFF)
 _END = np.uint64(1)
 _NO_ID = np.iinfo(np.int64).min
@@ -125,10 +126,12 @@ def _answer(key, table):
     size = np.bincount(node, counts)
     own = node[first]
     followers = np.bincount(own, total > 0, minlength=len(size))
-    # Divergence of the context's distribution from its parent's, in nats.
+    # Divergence from the parent's distribution, in nats. Each occurrence is
+    # predicted from the others, so chance patterns don't count as evidence.
     parent = np.exp(parents[first])
-    p = (np.maximum(total - DISCOUNT, 0) + DISCOUNT * followers[own] * parent) / np.maximum(size[own], 1)
-    gain = np.bincount(own, total * np.log(np.maximum(p, 1e-30) / parent), minlength=len(size))
+    others = np.where(total > 1, total - 1 - DISCOUNT + DISCOUNT * followers[own] * parent,
+                      DISCOUNT * (followers[own] - 1) * parent) / np.maximum(size[own] - 1, 1)
+    gain = np.bincount(own, total * np.log(np.maximum(others, 1e-30) / parent), minlength=len(size))
     kept = np.where(wide, _WIDE, np.where(gain > EVIDENCE, followers, 0)[node]).astype("<u4")
     out, at = [], 0
     for r, n in zip(rows, lengths):
@@ -186,7 +189,7 @@ class _Block:
         chain = mix64(self.context[before] * _ROLL + self.word[before] + np.uint64(level))
         self.context = np.where(inside, chain, np.uint64(0))
         self.wanted = self.size >= 2
-        self.spread = self.size * 8 * self.buckets > tokens
+        self.spread = self.size >= SPREAD_COUNT
 
 
 def score_documents(docs: DataFrame, held_out: Column, longest_context: int = 2) -> DataFrame:
