@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Whole-string patterns for the accepted number spellings.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE8_PATTERN = r"^[0-9]{8}$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE8_PATTERN = r"^[0-9]{8}\z"
 
 
 def col_of(c) -> Column:
@@ -40,7 +40,7 @@ def trim_blanks(c) -> Column:
 
 def trim_space(c) -> Column:
     """Remove ASCII whitespace (blank, tab, CR, LF, VT, FF) at both ends."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(col_of(c), r"^\s+|\s+\z", "")
 
 
 def blank_to_null(c) -> Column:
@@ -50,7 +50,7 @@ def blank_to_null(c) -> Column:
 
 def drop_trailing_cr(c) -> Column:
     """Remove one carriage return at the end of a line, if present."""
-    return F.regexp_replace(col_of(c), "\r$", "")
+    return F.regexp_replace(col_of(c), r"\r\z", "")
 
 
 def as_int(c, trim: bool = True) -> Column:
@@ -61,13 +61,6 @@ def as_int(c, trim: bool = True) -> Column:
     return F.when(c.rlike(INT_PATTERN), c.try_cast("int"))
 
 
-def as_long(c, trim: bool = True) -> Column:
-    c = col_of(c)
-    if trim:
-        c = trim_blanks(c)
-    return F.when(c.rlike(INT_PATTERN), c.try_cast("bigint"))
-
-
 def as_double(c, trim: bool = True) -> Column:
     """Decimal value of a string, NULL when blank or not a number."""
     c = col_of(c)

@@ -61,7 +61,7 @@ def text_lines(text) -> Column:
     """
     text = col_of(text)
     pieces = F.split(text, LINE_BREAK, -1)
-    ends_with_break = text.rlike("(\r\n|\r|\n)$")
+    ends_with_break = text.rlike(r"(\r\n|\r|\n)\z")
     n = F.size(pieces) - F.when(ends_with_break, 1).otherwise(0)
     return F.when(text == "", F.array().cast("array<string>")).otherwise(
         F.slice(pieces, 1, n))

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.functions.geo import haversine_km
-from frostline.functions.stats import exact_mean
 from frostline.functions.ordering import previous_row, running_max_before, running_sum
-from frostline.sources.adsb import MIN_MESSAGE_FIELDS, hour_slot, valid_messages
+from frostline.sources.adsb import MIN_MESSAGE_FIELDS, POSITION_TYPES, hour_slot, valid_messages
 
 # Lines per block when a file's rows are processed in order.
 LINE_BLOCK = 1 << 20
@@ -52,6 +51,15 @@ def approx_distinct_aircraft_per_hour(messages: DataFrame, lg_config_k: int = 14
             .select("slot", F.hll_sketch_estimate("_s").cast("double").alias("aircraft_estimate")))
 
 
+def receiver_hourly_coverage(messages: DataFrame) -> DataFrame:
+    """Messages, distinct aircraft and the share of valid position messages
+    per receiver file and hour, to compare receivers."""
+    valid = F.col("msg_type").isin(POSITION_TYPES) & F.col("aircraft").isNotNull()
+    return (slotted(messages).groupBy("file_name", "slot")
+            .agg(F.count("*").alias("messages"), F.count_distinct("aircraft").alias("aircraft"),
+                 (F.count_if(valid) / F.count("*")).alias("valid_share")))
+
+
 def top_aircraft_by_messages(messages: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` aircraft with most valid messages, ties by id."""
     counts = valid_messages(messages).groupBy("aircraft").agg(F.count("*").alias("messages"))
@@ -64,8 +72,8 @@ def aircraft_hourly_positions(messages: DataFrame) -> DataFrame:
     pos = (messages.where((F.col("msg_type") == "3") & F.col("aircraft").isNotNull()
                           & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
     return (slotted(pos).groupBy("aircraft", "slot")
-            .agg(F.count("*").alias("positions"), exact_mean("latitude").alias("mean_latitude"),
-                 exact_mean("longitude").alias("mean_longitude")))
+            .agg(F.count("*").alias("positions"), F.avg("latitude").alias("mean_latitude"),
+                 F.avg("longitude").alias("mean_longitude")))
 
 
 def aircraft_flight_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostline.functions.stats import exact_mean, pearson
+from frostline.functions.stats import pearson
 from frostline.sources.hourly import MISSING_READING
 
 
@@ -24,7 +24,7 @@ def hourly_daily_temperature_stats(obs: DataFrame) -> DataFrame:
     return (obs.where(t.isNotNull() & (t != MISSING_READING))
             .groupBy("station_id", "date")
             .agg(F.count("*").alias("readings"), F.min(t).alias("min_temperature"),
-                 F.max(t).alias("max_temperature"), exact_mean(t).alias("mean_temperature")))
+                 F.max(t).alias("max_temperature"), F.avg(t).alias("mean_temperature")))
 
 
 def daily_frost_flags(obs: DataFrame) -> DataFrame:
@@ -46,6 +46,18 @@ def first_last_frost(flags: DataFrame) -> DataFrame:
                  F.count("*").alias("frost_days")))
 
 
+def frost_season_length(flags: DataFrame) -> DataFrame:
+    """Days between the first and last frost day of each winter.
+
+    A winter runs from July to June and is named after the year it starts in.
+    """
+    winter = F.year(F.add_months("date", -6))
+    first, last = F.min("date"), F.max("date")
+    return (flags.where(F.col("frost") == 1).groupBy("station_id", winter.alias("winter"))
+            .agg(first.alias("first_frost"), last.alias("last_frost"),
+                 F.datediff(last, first).alias("season_days")))
+
+
 def frost_day_histogram(yearly: DataFrame, year: int = 2024) -> DataFrame:
     return (yearly.where(F.col("year") == year).groupBy("frost_days")
             .agg(F.count("*").alias("stations")))

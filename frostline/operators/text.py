@@ -110,10 +110,10 @@ def word_frequency_by_language(lines: DataFrame, detected: DataFrame) -> DataFra
             .groupBy("language", "word").agg(F.sum("_n").alias("count")))
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++, ~0.5% error)."""
-    return words(lines).agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("words_estimate"))
+def approx_distinct_words(lines: DataFrame, lg_config_k: int = 15) -> DataFrame:
+    """Estimated number of distinct words from mergeable HLL sketches (~0.5% error)."""
+    return words(lines).agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k))
+                            .cast("double").alias("words_estimate"))
 
 
 # ---------------------------------------------------------------------------

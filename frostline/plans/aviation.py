@@ -49,6 +49,10 @@ def approx_distinct_aircraft_per_hour(spark: SparkSession, data_dir: str) -> Dat
     return av.approx_distinct_aircraft_per_hour(_messages(spark, data_dir))
 
 
+def receiver_hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return av.receiver_hourly_coverage(_messages(spark, data_dir))
+
+
 def top_aircraft_by_messages(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return av.top_aircraft_by_messages(_messages(spark, data_dir), n)
 

@@ -120,7 +120,7 @@ def ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_station_batches(spark: SparkSession, data_dir: str, batch_size: int = 500,
-                           stop_after: int | None = None, table_dir: str | None = None) -> DataFrame:
+                           table_dir: str | None = None) -> DataFrame:
     """Append the observations of all listed stations batch by batch.
 
     Resumable: running it again with the same ``table_dir`` continues after
@@ -129,8 +129,7 @@ def append_station_batches(spark: SparkSession, data_dir: str, batch_size: int =
     table_dir = table_dir or f"{output_root(spark, data_dir)}/station_batches"
     return sinks.append_station_batches(
         spark, _stations(spark, data_dir).select("station_id"), _daily_raw(spark, data_dir),
-        lambda raw: parse_daily_obs(raw), table_dir, batch_size=batch_size,
-        stop_after=stop_after)
+        lambda raw: parse_daily_obs(raw), table_dir, batch_size=batch_size)
 
 
 def write_station_sorted(spark: SparkSession, data_dir: str) -> DataFrame:

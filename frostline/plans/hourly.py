@@ -94,6 +94,10 @@ def first_last_frost(spark: SparkSession, data_dir: str) -> DataFrame:
     return frost.first_last_frost(_flags(spark, data_dir))
 
 
+def frost_season_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    return frost.frost_season_length(_flags(spark, data_dir))
+
+
 def frost_day_histogram(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     return frost.frost_day_histogram(_yearly(spark, data_dir), year)
 

@@ -125,13 +125,11 @@ OBS_COLUMNS = ["station_id", "country_code", "network_code", "year", "month", "d
 
 
 def parse_daily_obs(raw: DataFrame, elements: Sequence[str] | None = None,
-                    max_day: int = DAYS_PER_LINE, line: str = "line",
-                    file_name: str | None = "file_name") -> DataFrame:
+                    line: str = "line", file_name: str | None = "file_name") -> DataFrame:
     """One row per station, day and element of every well-formed line.
 
     Restricting ``elements`` drops other lines before their slots are
-    unpacked. ``max_day=30`` reads only the first 30 slots. Repeated lines
-    give repeated rows; slots holding -9999 or lying past the month's end
+    unpacked. Repeated lines give repeated rows; slots holding -9999 or lying past the month's end
     give none.
     """
     lines = _classified(raw, line, file_name).where("well_formed")
@@ -147,7 +145,7 @@ def parse_daily_obs(raw: DataFrame, elements: Sequence[str] | None = None,
                          "element", F.posexplode(slots).alias("pos", "raw_value"))
     first = _month_start(F.col("year"), F.col("month"))
     text = F.trim("raw_value")
-    return (days.where((text != str(MISSING_VALUE)) & (F.col("pos") < max_day)
+    return (days.where((text != str(MISSING_VALUE))
                        & (F.col("pos") < F.dayofmonth(F.last_day(first))))
             .select("station_id", "country_code", "network_code", "year", "month",
                     (F.col("pos") + 1).alias("day"), F.date_add(first, F.col("pos")).alias("date"),

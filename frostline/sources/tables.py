@@ -13,18 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Raw table ``name`` of ``data_dir``, spread over at least all cores.
-
-    Parsing raw lines is CPU-bound. A large table arrives in many splits and
-    is left as it is; a small one stored as a single row group would be read
-    by one task, so it is dealt round-robin to as many tasks as there are
-    cores (a shuffle of a small table only).
-    """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """Raw table ``name`` of ``data_dir``, in the splits it is stored in."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

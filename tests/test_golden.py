@@ -144,7 +144,6 @@ def test_daily_unpivot(spark):
                                 "file_name string, line string")
     jan = parse_daily_obs(raw).where("element = 'TMAX'")
     assert jan.count() == 30 and jan.agg(F.sum("value")).first()[0] == 4940
-    assert parse_daily_obs(raw, max_day=30).where("element = 'TMAX'").count() == 29
     # 2024 is a leap year: 29 February is read, 30 and 31 February are not.
     assert parse_daily_obs(raw).where("element = 'TMIN'").count() == 28
     assert malformed_daily_lines(raw).count() == 1

@@ -206,20 +206,43 @@ def test_frost_regression_matches_numpy(spark, data_root):
         assert got["b_latitude"] == pytest.approx(coef[2], rel=1e-6, abs=1e-6)
 
 
-def test_station_batches_resume_without_duplicates(spark, sf001):
-    table_dir = tempfile.mkdtemp(prefix="batches-")
-    stations = parse_stations(read_raw(spark, sf001, "station_lines")).select("station_id")
+def test_station_batches_resume_without_duplicates(spark, sf001, tmp_path):
+    table_dir = str(tmp_path)
+    stations = parse_stations(read_raw(spark, sf001, "station_lines")).select("station_id").distinct()
     raw = read_raw(spark, sf001, "dly_lines")
-    first = sinks.append_station_batches(spark, stations, raw, parse_daily_obs, table_dir,
-                                         batch_size=3, stop_after=2)
-    partial = first.count()
+    calls = []
+
+    def failing(lines):
+        calls.append(1)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return parse_daily_obs(lines)
+
+    with pytest.raises(RuntimeError):
+        sinks.append_station_batches(spark, stations, raw, failing, table_dir, batch_size=3)
+    partial = sinks.read_batches(spark, table_dir).count()
     full = sinks.append_station_batches(spark, stations, raw, parse_daily_obs, table_dir,
                                         batch_size=3)
+    once = bag_of_rows(full.collect())
     again = sinks.append_station_batches(spark, stations, raw, parse_daily_obs, table_dir,
                                          batch_size=3)
     expected = bag_of_rows(parse_daily_obs(raw).join(stations, "station_id", "left_semi").collect())
     assert 0 < partial < sum(expected.values())
-    assert bag_of_rows(full.collect()) == expected == bag_of_rows(again.collect())
+    assert once == expected == bag_of_rows(again.collect())
+
+
+def test_station_batches_follow_the_station_list(spark, sf001, tmp_path):
+    raw = read_raw(spark, sf001, "dly_lines")
+    ids = sorted(r[0] for r in parse_daily_obs(raw).select("station_id").distinct().collect())
+    # A line of an unlisted station is put into a listed station's file.
+    stray = (raw.where(F.col("line").startswith(ids[2])).limit(1)
+             .select(F.lit(f"ghcnd_all/{ids[0]}.dly").alias("file_name"), "line"))
+    lines = raw.select("file_name", "line").union(stray)
+    for listed in (ids[:1], ids[:2]):
+        stations = spark.createDataFrame([(i,) for i in listed], "station_id string")
+        out = sinks.append_station_batches(spark, stations, lines, parse_daily_obs, str(tmp_path))
+        expected = parse_daily_obs(raw).where(F.col("station_id").isin(listed))
+        assert bag_of_rows(out.collect()) == bag_of_rows(expected.collect())
 
 
 def test_upsert_is_idempotent_and_order_free(spark, sf001):
@@ -231,8 +254,8 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001):
     sinks.upsert_daily_obs(spark, parse_daily_obs(raw), a_dir, n_buckets=8)
     once = bag_of_rows(sinks.read_upserted(spark, a_dir).collect())
     sinks.upsert_daily_obs(spark, parse_daily_obs(raw), a_dir, n_buckets=8)
-    for part in (rest, half, rest):
-        sinks.upsert_daily_obs(spark, parse_daily_obs(part), b_dir, n_buckets=8)
+    for part, buckets in ((rest, 8), (half, 64), (rest, 3)):  # only the first number counts
+        sinks.upsert_daily_obs(spark, parse_daily_obs(part), b_dir, n_buckets=buckets)
     assert bag_of_rows(sinks.read_upserted(spark, a_dir).collect()) == once
     assert bag_of_rows(sinks.read_upserted(spark, b_dir).collect()) == once
 
