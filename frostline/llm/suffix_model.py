@@ -27,8 +27,8 @@ from frostline.llm.arrow_text import hash_words, mix64, split_words, text_slices
 from frostline.llm.storage import locate
 from frostline.session import run_root, shared_dir
 
-BLOCK_BYTES = 12 << 20
-BUCKET_CHARS = 16 << 20
+BLOCK_BYTES = 5 << 20
+BUCKET_CHARS = 10 << 20
 DISCOUNT = 0.75  # taken from each count and given to the shorter context
 WIDE_SHARE = 0.25  # the shorter context's share under very frequent contexts
 EVIDENCE = 1.0  # nats by which a kept context improves on its parent
@@ -188,7 +188,7 @@ class _Block:
         self.size = np.where(inside, count[before], 0)
         chain = mix64(self.context[before] * _ROLL + self.word[before] + np.uint64(level))
         self.context = np.where(inside, chain, np.uint64(0))
-        self.wanted = self.size >= 2
+        self.wanted = self.size >= 2 << level  # longer contexts need more evidence
         self.spread = self.size >= SPREAD_COUNT
 
 

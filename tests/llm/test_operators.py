@@ -185,8 +185,8 @@ def test_quality_on_held_out_labels(spark):
 
 
 def test_suffix_model_scores(docs, nothing):
-    held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 3 == 1
-    rows = suffix_model.score_documents(docs, F.crc32(F.col("doc_id").cast("string")) % 3 == 1).collect()
+    held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 2 == 0
+    rows = suffix_model.score_documents(docs, F.crc32(F.col("doc_id").cast("string")) % 2 == 0).collect()
     tokens = [(i, re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None]) for i, t, _ in _texts()]
     counts = Counter(w for i, ws in tokens if not held(i) for w in ws)
     total = sum(counts.values())
