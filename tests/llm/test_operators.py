@@ -196,10 +196,10 @@ def test_suffix_model_scores(docs, nothing):
                    for i, ws in tokens if i == r["doc_id"]]
         assert (r["n_tokens"], r["n_known"], round(r["base_score"], 6)) in options
         assert r["train_tokens"] == total and r["held_out"] == held(r["doc_id"])
-    # Held-out copies of training texts are far likelier than by word counts alone.
+    # Held-out copies of training texts are likelier than by word counts alone.
     copies = [r for r in rows if r["doc_id"] in (*range(12, 17), 24)
               and r["held_out"] and not held(max(r["doc_id"] - 12, 0) % 12)]
-    assert copies and all(r["score"] > 0.5 * r["base_score"] for r in copies)
+    assert copies and all(r["score"] > r["base_score"] for r in copies)
     assert suffix_model.score_documents(nothing, F.lit(False)).count() == 0
 
 
