@@ -38,20 +38,21 @@ def _sim_hash(sums: list[str], words: str) -> Column:
 def _line_hashes(lines: DataFrame) -> DataFrame:
     """(line, words, s0, s1) of every distinct line.
 
-    The counters hold up to 65,535 words; a longer line has no SimHash here
-    and only meets equal lines.
+    Counters are summed per occurrence, so frequent lines cannot overflow them.
+    They hold up to 32,767 words; a longer line has no SimHash and only meets
+    equal lines.
     """
-    words = lines.select("line", F.explode(F.split("normal", " ")).alias("word")).where("word <> ''")
-    hashed = words.select("line", F.xxhash64("word").alias("h0"),
+    occurrence = ["line", "doc", "position"]
+    words = lines.select(*occurrence, F.explode(F.split("normal", " ")).alias("word")).where("word <> ''")
+    hashed = words.select(*occurrence, F.xxhash64("word").alias("h0"),
                           F.xxhash64("word", F.lit(1)).alias("h1"))
     names = [[f"c{h}_{i}" for i in range(16)] for h in (0, 1)]
-    counted = hashed.groupBy("line").agg(F.count("*").alias("words"), *[
-        F.sum(F.shiftrightunsigned(f"h{h}", i).bitwiseAND(_FIELDS)).alias(names[h][i])
+    counted = hashed.groupBy(*occurrence).agg(F.count("*").alias("words"), *[
+        F.try_sum(F.shiftrightunsigned(f"h{h}", i).bitwiseAND(_FIELDS)).alias(names[h][i])
         for h in (0, 1) for i in range(16)])
-    # A line that occurs n times has all counters and its word count times n.
-    return (counted.where("words <= 65535")
+    return (counted.where("words <= 32767")
             .select("line", "words", _sim_hash(names[0], "words").alias("s0"),
-                    _sim_hash(names[1], "words").alias("s1")))
+                    _sim_hash(names[1], "words").alias("s1")).distinct())
 
 
 def _word_codes(normal: Column) -> Column:
@@ -128,6 +129,5 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame
                       & (F.xxhash64("text") == F.col("_hash")), "left")
             .withColumn("_lines", lines)
             .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(text))
-            .withColumn("lines_removed", F.coalesce(F.size("removed"), F.lit(0)))
             .select(*docs.columns, F.when(F.col("removed").isNull(), 0)
                     .otherwise(F.size("removed")).alias("lines_removed")))

@@ -124,6 +124,12 @@ def test_lines_keep_their_first_occurrence(spark, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def test_a_very_frequent_line_stays_once(spark):
+    df = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit(" ".join(WORDS[:10])).alias("text"))
+    out = line_dedup.remove_repeated_lines(df)
+    assert [r["doc_id"] for r in out.where("text <> ''").collect()] == [0]
+
+
 def _vectors():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(60, 16))
