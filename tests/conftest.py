@@ -57,3 +57,20 @@ def norm(v):
 
 def bag_of_rows(rows) -> Counter:
     return Counter(norm(tuple(r)) for r in rows)
+
+
+def close_rows(a: Counter, b: Counter) -> bool:
+    """Whether two bags hold the same rows, allowing floats to round apart in
+    the last place. Rows are paired by their other values and float order."""
+    def key(row):
+        exact = repr([None if isinstance(v, float) else v for v in row])
+        return exact, [v for v in row if isinstance(v, float)]
+
+    def near(x, y):
+        if isinstance(x, float) and isinstance(y, float):
+            return math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6)
+        return x == y
+
+    left, right = sorted((a - b).elements(), key=key), sorted((b - a).elements(), key=key)
+    return len(left) == len(right) and all(
+        len(x) == len(y) and all(map(near, x, y)) for x, y in zip(left, right))

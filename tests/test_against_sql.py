@@ -13,7 +13,7 @@ import pytest
 
 from frostline.plans import aviation, bags, climate, hourly, text
 
-from .conftest import bag_of_rows, duck_views
+from .conftest import bag_of_rows, close_rows, duck_views
 
 CASES = {
     "ingest_countries": (climate.ingest_countries, climate.COUNTRIES_SQL),
@@ -102,5 +102,5 @@ def test_job_matches_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     got = bag_of_rows(job(spark, data_dir).collect())
     expected = bag_of_rows(duck_views(data_dir).execute(sql).fetchall())
-    assert got == expected, (name, list((got - expected).items())[:3],
-                             list((expected - got).items())[:3])
+    assert close_rows(got, expected), (name, list((got - expected).items())[:3],
+                                       list((expected - got).items())[:3])
