@@ -71,7 +71,6 @@ class PieceTransducer:
         self.reachable = np.zeros(self.size, dtype=bool)
         for piece, i in self.pieces.items():
             self._derive(piece, i, merges)
-        self.hashes = {}
         table = np.array([_hash(p) for p in self.pieces], dtype=np.uint64)
         order = np.argsort(table)
         self.piece_hashes, self.piece_ids = table[order], np.array(list(self.pieces.values()))[order]
