@@ -1,10 +1,11 @@
 """Removing lines that repeat, exactly or nearly, across documents.
 
-Every line gets a 128-bit SimHash of its words, so lines with mostly the same
-words differ in few bits. The bits are cut into six blocks; a pair with few
-differing bits agrees in at least one. Within each block's buckets a line is
-compared with its neighbour in order of length and SimHash, which chains the
-copies of a line without listing all pairs. Pairs whose SimHashes are close are
+Every distinct line gets a 128-bit SimHash of its words, so lines with mostly
+the same words differ in few bits. The bits form a ring of eight blocks; a pair
+that differs in at most seven bits agrees in one of them. Lines that agree in a
+block are sorted by the bits that follow it, and each is compared with the lines
+just before it. That puts the closest ones side by side and chains the copies
+of a line without listing all pairs. Pairs whose SimHashes are close are
 verified by their edit similarity in words, and one line of every connected
 group stays: the first in document order.
 
@@ -22,7 +23,8 @@ from frostline.llm.components import connected_components
 from frostline.session import shared_dir
 
 _FIELDS = 0x0001000100010001  # four counters of 16 bits in a long
-_BLOCK_BITS = 21
+_BLOCK_BITS = 16
+_NEIGHBOURS = 3  # lines before it that a line is compared with, per block
 MAX_BITS = 40  # of 128; unrelated lines differ in about 64
 
 
@@ -35,24 +37,55 @@ def _sim_hash(sums: list[str], words: str) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """(line, normal): the text of every distinct line, once."""
+    return lines.groupBy("line").agg(F.first("normal").alias("normal"))
+
+
 def _line_hashes(lines: DataFrame) -> DataFrame:
-    """(line, words, s0, s1) of every distinct line.
+    """(line, s0, s1) of every distinct line.
 
-    Counters are summed per occurrence, so frequent lines cannot overflow them.
-    They hold up to 32,767 words; a longer line has no SimHash and only meets
-    equal lines.
+    The words are counted where the distinct lines already lie, so only texts
+    are shuffled, never counters. Counters hold up to 32,767 words; a longer
+    line has no SimHash and only meets equal lines.
     """
-    occurrence = ["line", "doc", "position"]
-    words = lines.select(*occurrence, F.explode(F.split("normal", " ")).alias("word")).where("word <> ''")
-    hashed = words.select(*occurrence, F.xxhash64("word").alias("h0"),
+    words = (_distinct_lines(lines).select("line", F.explode(F.split("normal", " ")).alias("word"))
+             .where("word <> ''"))
+    hashed = words.select("line", F.xxhash64("word").alias("h0"),
                           F.xxhash64("word", F.lit(1)).alias("h1"))
     names = [[f"c{h}_{i}" for i in range(16)] for h in (0, 1)]
-    counted = hashed.groupBy(*occurrence).agg(F.count("*").alias("words"), *[
+    counted = hashed.groupBy("line").agg(F.count("*").alias("words"), *[
         F.try_sum(F.shiftrightunsigned(f"h{h}", i).bitwiseAND(_FIELDS)).alias(names[h][i])
         for h in (0, 1) for i in range(16)])
     return (counted.where("words <= 32767")
-            .select("line", "words", _sim_hash(names[0], "words").alias("s0"),
-                    _sim_hash(names[1], "words").alias("s1")).distinct())
+            .select("line", _sim_hash(names[0], "words").alias("s0"),
+                    _sim_hash(names[1], "words").alias("s1")))
+
+
+def _turned(first: str, second: str, bits: int) -> Column:
+    """64 bits of the ring of two longs, from ``bits`` after the start of the first."""
+    if not bits:
+        return F.col(first)
+    return F.shiftleft(first, bits).bitwiseOR(F.shiftrightunsigned(second, 64 - bits))
+
+
+def _near_lines(hashes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of lines that are neighbours in a block and close in SimHash."""
+    turns = F.array(*[F.struct(F.lit(64 * h + k).alias("block"),
+                               _turned(f"s{h}", f"s{1 - h}", k).alias("head"),
+                               _turned(f"s{1 - h}", f"s{h}", k).alias("tail"))
+                      for h in (0, 1) for k in range(0, 64, _BLOCK_BITS)])
+    order = (Window.partitionBy("block", F.shiftrightunsigned("head", 64 - _BLOCK_BITS))
+             .orderBy("head", "tail", "line"))
+    before = [F.struct(*[F.lag(c, n).over(order).alias(c) for c in ("head", "tail", "line")])
+              for n in range(1, _NEIGHBOURS + 1)]
+    differ = (F.bit_count(F.col("head").bitwiseXOR(F.col("other.head")))
+              + F.bit_count(F.col("tail").bitwiseXOR(F.col("other.tail"))))
+    return (hashes.select("line", F.inline(turns))
+            .select("line", "head", "tail", F.array(*before).alias("before"))
+            .select("line", "head", "tail", F.explode("before").alias("other"))
+            .where(differ <= MAX_BITS)
+            .select(F.col("line").alias("a"), F.col("other.line").alias("b")).distinct())
 
 
 def _word_codes(normal: Column) -> Column:
@@ -73,27 +106,15 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     first = (lines.groupBy("line").agg(F.min(F.struct("doc", "position")).alias("first"),
                                        F.count("*").alias("copies")).checkpoint())
 
-    hashes = _line_hashes(lines).checkpoint()
-    mask = (1 << _BLOCK_BITS) - 1
-    blocks = F.array(*[F.struct(F.lit(3 * h + k).alias("block"),
-                                F.shiftright(f"s{h}", _BLOCK_BITS * k).bitwiseAND(mask).alias("bits"))
-                       for h in (0, 1) for k in range(3)])
-    row = F.struct("words", "s0", "s1", "line")
-    neighbour = F.lag("row").over(Window.partitionBy("block", "bits").orderBy("row"))
-    near = (hashes.select(row.alias("row"), F.inline(blocks)).withColumn("other", neighbour)
-            .where(F.bit_count(F.col("row.s0").bitwiseXOR(F.col("other.s0")))
-                   + F.bit_count(F.col("row.s1").bitwiseXOR(F.col("other.s1"))) <= MAX_BITS)
-            .select(F.col("row.line").alias("a"), F.col("other.line").alias("b"))
-            .distinct().checkpoint())
-
+    near = _near_lines(_line_hashes(lines).checkpoint()).checkpoint()
     asked = near.select(F.col("a").alias("line")).union(near.select("b")).distinct()
-    codes = (lines.join(asked, "line", "left_semi").groupBy("line")
-             .agg(F.first(_word_codes(F.col("normal"))).alias("codes")).checkpoint())
+    codes = (_distinct_lines(lines).join(asked, "line", "left_semi")
+             .select("line", _word_codes(F.col("normal")).alias("codes")).checkpoint())
     longest = F.greatest(F.length("x"), F.length("y"))
     allowed = F.floor(longest * (1 - similarity) + 1e-9).cast("int")
     links = (near.join(codes.select(F.col("line").alias("a"), F.col("codes").alias("x")), "a")
              .join(codes.select(F.col("line").alias("b"), F.col("codes").alias("y")), "b")
-             .where(F.levenshtein("x", "y") <= allowed).select("a", "b"))
+             .where(F.call_function("levenshtein", "x", "y", allowed) >= 0).select("a", "b"))
 
     groups = connected_components(links).withColumnRenamed("node", "line")
     grouped = first.join(groups, "line", "left").withColumn("group", F.coalesce("component", "line"))
