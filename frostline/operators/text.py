@@ -110,6 +110,24 @@ def word_frequency_by_language(lines: DataFrame, detected: DataFrame) -> DataFra
             .groupBy("language", "word").agg(F.sum("_n").alias("count")))
 
 
+def lexicon_candidates(vocabulary: DataFrame, detected: DataFrame, lexicon: DataFrame,
+                       min_documents: int = 5, min_percent: int = 90) -> DataFrame:
+    """Unlisted words that are typical of one language.
+
+    A word is proposed if at least ``min_documents`` documents hold it and
+    ``min_percent`` percent of them are in one language. Words without a letter
+    are never proposed.
+    """
+    per_language = (vocabulary.where(F.col("word").rlike(r"\p{L}"))
+                    .join(lexicon, "word", "left_anti").join(detected.select("doc", "language"), "doc")
+                    .groupBy("word", "language").agg(F.count("*").alias("n")))
+    top = F.min(F.struct((-F.col("n")).alias("neg"), "language"))
+    return (per_language.groupBy("word").agg(F.sum("n").alias("documents"), top.alias("top"))
+            .select("word", "top.language", "documents", (-F.col("top.neg")).alias("language_documents"))
+            .where((F.col("documents") >= min_documents)
+                   & (F.col("language_documents") * 100 >= F.col("documents") * min_percent)))
+
+
 def approx_distinct_words(lines: DataFrame, lg_config_k: int = 15) -> DataFrame:
     """Estimated number of distinct words from mergeable HLL sketches (~0.5% error)."""
     return words(lines).agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k))

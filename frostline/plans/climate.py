@@ -254,8 +254,6 @@ def station_kmeans(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, stating what the jobs return.
 
-
-
 COUNTRIES_SQL = f"""
 SELECT DISTINCT {q.cut('line', 0, 2)} AS country_code, {q.blanks(q.cut('line', 2))} AS country_name
 FROM country_lines WHERE length(line) >= 2
@@ -283,7 +281,7 @@ SELECT {q.blanks(q.cut('line', 0, 11))} AS station_id, {q.blanks(q.cut('line', 0
 FROM (SELECT DISTINCT line FROM inventory_lines WHERE line <> '')
 """
 
-_DAILY_LINES = rf"""
+DAILY_LINES_SQL = rf"""
 lines AS (
   SELECT row_number() OVER () AS lid, file_name, regexp_replace(line, '\r$', '') AS line
   FROM dly_lines),
@@ -301,7 +299,7 @@ good AS (
 """
 
 DAILY_OBS_SQL = f"""
-WITH {_DAILY_LINES}
+WITH {DAILY_LINES_SQL}
 SELECT substr(g.line, 1, 11) AS station_id, substr(g.line, 1, 2) AS country_code,
        substr(g.line, 3, 1) AS network_code, g.year, g.month, s.i + 1 AS day,
        CAST(make_date(g.year, g.month, 1) + CAST(s.i AS INTEGER) AS DATE) AS date,

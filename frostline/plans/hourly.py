@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import sqltext as q
-from frostline.operators import frost
+from frostline.operators import forecast, frost
 from frostline.operators.spatial import nearest_station
 from frostline.plans import climate as climate_sql
-from frostline.session import output_root
+from frostline.session import output_root, shared_dir
 from frostline.sources.ghcnd import parse_stations
 from frostline.sources.hourly import dropped_hourly_lines, parse_hourly_obs, parse_hourly_stations
 from frostline.sources.tables import read_raw, write_table
@@ -129,6 +129,26 @@ def frost_days_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return frost.frost_days_regression(_yearly(spark, data_dir), _stations(spark, data_dir))
 
 
+def frost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of frost for every day of the latest year, learned from the years
+    before.
+
+    Writes the model (``frost_model``) and its mean squared error beside that
+    of a constant forecast (``frost_forecast_error``).
+    """
+    shared_dir(spark)
+    root = output_root(spark, data_dir)
+    targets = forecast.forecast_targets(hourly_daily_temperature_stats(spark, data_dir)).checkpoint()
+    latest = targets.agg(F.max("year")).first()[0]
+    model = write_table(forecast.learn_frost_model(targets.where(F.col("year") < latest)),
+                        f"{root}/frost_model")
+    result = forecast.forecast_frost(targets.where(F.col("year") == latest), model)
+    error = lambda c: F.avg((F.col(c) - F.col("frost")) ** 2)
+    write_table(result.agg(F.count("*").alias("days"), error("probability").alias("model_error"),
+                           error("share").alias("constant_error")), f"{root}/frost_forecast_error")
+    return result.select("station_id", "date", "frost", "probability")
+
+
 def nearest_daily_station(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = _stations(spark, data_dir)
     daily = parse_stations(read_raw(spark, data_dir, "station_lines"))

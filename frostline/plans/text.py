@@ -92,6 +92,13 @@ def word_frequency_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.word_frequency_by_language(lines, _detected(spark, data_dir))
 
 
+def lexicon_candidates(spark: SparkSession, data_dir: str, min_documents: int = 5,
+                       min_percent: int = 90) -> DataFrame:
+    """Words to propose for the language word list."""
+    return tx.lexicon_candidates(document_vocabulary(spark, data_dir), _detected(spark, data_dir),
+                                 _lexicon(spark, data_dir), min_documents, min_percent)
+
+
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.approx_top_words(_text_lines(spark, data_dir))
 
@@ -191,3 +198,14 @@ FROM (SELECT regexp_extract(path, '[^/]*$') AS doc, unnest({_WORDS}) AS word
 JOIN ({DETECT_LANGUAGE_SQL}) d USING (doc)
 GROUP BY d.language, w.word
 """
+
+LEXICON_CANDIDATES_SQL = rf"""
+WITH c AS (SELECT word, language, count(*) AS n
+           FROM ({DOCUMENT_VOCABULARY_SQL}) JOIN ({DETECT_LANGUAGE_SQL}) USING (doc)
+           WHERE regexp_matches(word, '\p{{L}}') AND word NOT IN (SELECT word FROM ({LEXICON_SQL}))
+           GROUP BY word, language),
+r AS (SELECT *, CAST(sum(n) OVER (PARTITION BY word) AS BIGINT) AS documents,
+             row_number() OVER (PARTITION BY word ORDER BY n DESC, language) AS k FROM c)
+SELECT word, language, documents, n AS language_documents FROM r
+WHERE k = 1 AND documents >= 5 AND n * 100 >= documents * 90
+"""

@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from frostline.plans import aviation, bags, climate, hourly, text
+from frostline.plans import aviation, bags, climate, hourly, records, text
 
 from .conftest import bag_of_rows, close_rows, duck_views
 
@@ -51,6 +51,11 @@ CASES = {
     "precip_top_days": (climate.precip_top_days, climate.PRECIP_TOP_DAYS_SQL),
     "tmax_trend_per_station": (climate.tmax_trend_per_station,
                                climate.TMAX_TREND_PER_STATION_SQL),
+    "station_gap_report": (records.station_gap_report, records.STATION_GAP_REPORT_SQL),
+    "clean_daily_obs": (records.clean_daily_obs, records.CLEAN_DAILY_OBS_SQL),
+    "country_temperature_anomalies": (records.country_temperature_anomalies,
+                                      records.COUNTRY_TEMPERATURE_ANOMALIES_SQL),
+    "fill_missing_tmax": (records.fill_missing_tmax, records.FILL_MISSING_TMAX_SQL),
     "ingest_hourly_obs": (hourly.ingest_hourly_obs, hourly.HOURLY_OBS_SQL),
     "load_hourly_archive": (hourly.load_hourly_archive, hourly.LOAD_HOURLY_ARCHIVE_SQL),
     "hourly_daily_temperature_stats": (hourly.hourly_daily_temperature_stats,
@@ -80,6 +85,7 @@ CASES = {
     "document_vocabulary": (text.document_vocabulary, text.DOCUMENT_VOCABULARY_SQL),
     "detect_language": (text.detect_language, text.DETECT_LANGUAGE_SQL),
     "documents_per_language": (text.documents_per_language, text.DOCUMENTS_PER_LANGUAGE_SQL),
+    "lexicon_candidates": (text.lexicon_candidates, text.LEXICON_CANDIDATES_SQL),
     "word_frequency_by_language": (text.word_frequency_by_language,
                                    text.WORD_FREQUENCY_BY_LANGUAGE_SQL),
     "summary_stats": (bags.summary_stats, bags.SUMMARY_STATS_SQL),
