@@ -130,6 +130,16 @@ def test_a_very_frequent_line_stays_once(spark):
     assert [r["doc_id"] for r in out.where("text <> ''").collect()] == [0]
 
 
+def test_most_lines_with_a_changed_word_are_found(spark):
+    """Lines of invented words: 200 of them, then each with one of 30 words changed."""
+    rng = random.Random(9)
+    made = [[f"w{rng.randrange(5000)}" for _ in range(30)] for _ in range(200)]
+    changed = [[*words[:k % 30], "other", *words[k % 30 + 1:]] for k, words in enumerate(made)]
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(made + changed)], "doc_id long, text string")
+    removed = {r["doc_id"] for r in line_dedup.remove_repeated_lines(df).where("lines_removed > 0").collect()}
+    assert len(removed) >= 180 and min(removed) >= 200
+
+
 def _vectors():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(60, 16))
