@@ -1,20 +1,23 @@
 """Removing lines that repeat, exactly or nearly, across documents.
 
-Every distinct line gets a 128-bit SimHash of its words, so lines with mostly
-the same words differ in few bits. The bits form a ring of eight blocks; a pair
-that differs in at most seven bits agrees in one of them. Lines that agree in a
-block are sorted by the bits that follow it, and each is compared with the lines
-just before it. That puts the closest ones side by side and chains the copies
-of a line without listing all pairs. Pairs whose SimHashes are close are
-verified by their edit similarity in words, and one line of every connected
-group stays: the first in document order.
+Candidates come from an argument that loses no pair. An edit changes at most
+two of a line's pairs of neighbouring words, so two similar lines have most of
+them in common. With all word pairs in one fixed order, the first few of both
+lines then share at least one. Rare word pairs come first in that order, which
+keeps the lines that share one few.
+
+Lines that share a word pair are first compared with one of them; this links
+the copies of a line without listing all their pairs. Then those not linked
+yet are compared with all others. Candidates are verified by their edit
+similarity in words, and one line of every connected group stays: the first in
+document order.
 
 Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,76 +25,96 @@ from pyspark.sql import functions as F
 from frostline.llm.components import connected_components
 from frostline.session import shared_dir
 
-_FIELDS = 0x0001000100010001  # four counters of 16 bits in a long
-_BLOCK_BITS = 16
-_NEIGHBOURS = 3  # lines before it that a line is compared with, per block
-MAX_BITS = 40  # of 128; unrelated lines differ in about 64
+_RANKS = 1 << 14  # words are ranked by frequency in so many classes
 
 
-def _sim_hash(sums: list[str], words: str) -> Column:
-    """Bits set in more than half of the words, from packed counters."""
-    bits = [F.when(F.shiftright(s, 16 * f).bitwiseAND(0xFFFF) * 2 > F.col(words),
-                   F.lit(1 << (16 * f + i) if 16 * f + i < 63 else -(1 << 63)))
-            .otherwise(F.lit(0)).cast("long")
-            for i, s in enumerate(sums) for f in range(4)]
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+def _word_ranks(texts: DataFrame) -> Column:
+    """An array with the rank of every class of words, frequent ones highest."""
+    counts = (texts.select(F.explode("words").alias("word"))
+              .groupBy(F.pmod("word", F.lit(_RANKS)).alias("class")).count().collect())
+    ranks = ["0"] * _RANKS
+    for row in counts:
+        ranks[row["class"]] = str(min(63, int(2 * math.log2(row["count"]))))
+    return F.split(F.lit(",".join(ranks)), ",").cast("array<int>")
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """(line, normal): the text of every distinct line, once."""
-    return lines.groupBy("line").agg(F.first("normal").alias("normal"))
+def _keys(texts: DataFrame, similarity: float) -> DataFrame:
+    """(key, line, size, bits): the word pairs by which each line meets others.
 
-
-def _line_hashes(lines: DataFrame) -> DataFrame:
-    """(line, s0, s1) of every distinct line.
-
-    The words are counted where the distinct lines already lie, so only texts
-    are shuffled, never counters. Counters hold up to 32,767 words; a longer
-    line has no SimHash and only meets equal lines.
+    Of lines a and b with at most d edits, the longer one of n words, at least
+    n + 1 - 2d word pairs are common, counting those with the borders. The
+    first 2 (1 - similarity) n + 1 of each then hold a common one. Below a
+    similarity of a half single words take the place of pairs. ``bits`` holds
+    the parity of the word counts in 64 classes.
     """
-    words = (_distinct_lines(lines).select("line", F.explode(F.split("normal", " ")).alias("word"))
-             .where("word <> ''"))
-    hashed = words.select("line", F.xxhash64("word").alias("h0"),
-                          F.xxhash64("word", F.lit(1)).alias("h1"))
-    names = [[f"c{h}_{i}" for i in range(16)] for h in (0, 1)]
-    counted = hashed.groupBy("line").agg(F.count("*").alias("words"), *[
-        F.try_sum(F.shiftrightunsigned(f"h{h}", i).bitwiseAND(_FIELDS)).alias(names[h][i])
-        for h in (0, 1) for i in range(16)])
-    return (counted.where("words <= 32767")
-            .select("line", _sim_hash(names[0], "words").alias("s0"),
-                    _sim_hash(names[1], "words").alias("s1")))
-
-
-def _turned(first: str, second: str, bits: int) -> Column:
-    """64 bits of the ring of two longs, from ``bits`` after the start of the first."""
-    if not bits:
-        return F.col(first)
-    return F.shiftleft(first, bits).bitwiseOR(F.shiftrightunsigned(second, 64 - bits))
-
-
-def _near_lines(hashes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of lines that are neighbours in a block and close in SimHash."""
-    turns = F.array(*[F.struct(F.lit(64 * h + k).alias("block"),
-                               _turned(f"s{h}", f"s{1 - h}", k).alias("head"),
-                               _turned(f"s{1 - h}", f"s{h}", k).alias("tail"))
-                      for h in (0, 1) for k in range(0, 64, _BLOCK_BITS)])
-    order = (Window.partitionBy("block", F.shiftrightunsigned("head", 64 - _BLOCK_BITS))
-             .orderBy("head", "tail", "line"))
-    before = [F.struct(*[F.lag(c, n).over(order).alias(c) for c in ("head", "tail", "line")])
-              for n in range(1, _NEIGHBOURS + 1)]
-    differ = (F.bit_count(F.col("head").bitwiseXOR(F.col("other.head")))
-              + F.bit_count(F.col("tail").bitwiseXOR(F.col("other.tail"))))
-    return (hashes.select("line", F.inline(turns))
-            .select("line", "head", "tail", F.array(*before).alias("before"))
-            .select("line", "head", "tail", F.explode("before").alias("other"))
-            .where(differ <= MAX_BITS)
-            .select(F.col("line").alias("a"), F.col("other.line").alias("b")).distinct())
-
-
-def _word_codes(normal: Column) -> Column:
+    ranks = _word_ranks(texts)
+    rank = lambda w: F.get(ranks, F.pmod(w, F.lit(_RANKS)))
+    key = lambda v, w: (F.shiftleft((rank(v) + rank(w)).cast("long"), 56)
+                        .bitwiseOR(F.shiftrightunsigned(F.xxhash64(v, w), 8)))
+    border = F.array(F.lit(0))
+    if similarity >= 0.5:
+        edited, keys = 2, F.zip_with(F.concat(border, "words"), F.concat("words", border), key)
+    else:
+        edited, keys = 1, F.transform("words", lambda w: key(w, w))
+    first = F.floor(F.size("words") * (edited * (1 - similarity)) + 1e-6).cast("int") + 1
+    return texts.select(
+        F.explode(F.array_distinct(F.slice(F.sort_array(keys), F.lit(1), first))).alias("key"), "line",
+        F.size("words").alias("size"),
+        F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w))").alias("bits"))
+
+
+def _allowed(longest: Column, similarity: float) -> Column:
+    """The most edits between lines of which the longer has ``longest`` words."""
+    return F.floor(longest * (1 - similarity) + 1e-9).cast("int")
+
+
+def _possible(a: str, b: str, similarity: float) -> Column:
+    """Whether sizes and parities allow a link. An edit changes at most two parities."""
+    edits = _allowed(F.greatest(f"{a}.size", f"{b}.size"), similarity)
+    return ((F.abs(F.col(f"{a}.size") - F.col(f"{b}.size")) <= edits)
+            & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= 2 * edits))
+
+
+def _word_codes(words: str) -> Column:
     """A string with one character per word, for edit distance in words."""
-    code = lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(20480)) + 19968), 4, "0")
-    return F.decode(F.unhex(F.array_join(F.transform(F.split(normal, " "), code), "")), "UTF-16BE")
+    code = lambda w: F.hex(F.pmod(w, F.lit(20480)) + 19968)
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) of lines that are similar."""
+    pairs = pairs.distinct().checkpoint()
+    asked = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
+    codes = texts.join(asked, "line", "left_semi").select("line", _word_codes("words").alias("codes"))
+    allowed = _allowed(F.greatest(F.length("x"), F.length("y")), similarity)
+    return (pairs.join(codes.select(F.col("line").alias("a"), F.col("codes").alias("x")), "a")
+            .join(codes.select(F.col("line").alias("b"), F.col("codes").alias("y")), "b")
+            .where(F.call_function("levenshtein", "x", "y", allowed) >= 0).select("a", "b").checkpoint())
+
+
+def _similar_lines(texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all similar lines of ``texts`` (line, words)."""
+    same_key = Window.partitionBy("key")
+    met = (_keys(texts, similarity).select("key", F.struct("line", "size", "bits").alias("own"))
+           .select("key", "own", F.min("own").over(same_key).alias("lead"),
+                   F.max("own.line").over(same_key).alias("last"))
+           .where("lead.line < last").drop("last").checkpoint())
+    links = _verified(met.where(F.col("own.line") != F.col("lead.line"))
+                      .where(_possible("own", "lead", similarity))
+                      .select(F.col("own.line").alias("a"), F.col("lead.line").alias("b")), texts, similarity)
+
+    # Of two lines in different groups at least one is outside the key's lowest.
+    groups = connected_components(links)
+    grouped = (met.join(groups, F.col("own.line") == F.col("node"), "left")
+               .select("key", "own", F.coalesce("component", "own.line").alias("group"))
+               .select("key", "own", "group", F.min("group").over(same_key).alias("low"),
+                       F.max("group").over(same_key).alias("high")).where("low < high"))
+    outside = grouped.where("group > low").select("key", F.col("own").alias("other"),
+                                                  F.col("group").alias("other_group"))
+    rest = (grouped.join(outside, "key").where("group < other_group OR group > other_group")
+            .where(_possible("own", "other", similarity))
+            .select(F.greatest("own.line", "other.line").alias("a"), F.least("own.line", "other.line").alias("b")))
+    return links.union(_verified(rest, texts, similarity))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -103,18 +126,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = (docs.select("doc", F.posexplode(F.split("text", "\n")).alias("position", "raw"))
              .withColumn("normal", F.lower(F.trim("raw"))).where("normal <> ''")
              .select("doc", "position", "normal", F.xxhash64("normal").alias("line")))
-    first = (lines.groupBy("line").agg(F.min(F.struct("doc", "position")).alias("first"),
-                                       F.count("*").alias("copies")).checkpoint())
-
-    near = _near_lines(_line_hashes(lines).checkpoint()).checkpoint()
-    asked = near.select(F.col("a").alias("line")).union(near.select("b")).distinct()
-    codes = (_distinct_lines(lines).join(asked, "line", "left_semi")
-             .select("line", _word_codes(F.col("normal")).alias("codes")).checkpoint())
-    longest = F.greatest(F.length("x"), F.length("y"))
-    allowed = F.floor(longest * (1 - similarity) + 1e-9).cast("int")
-    links = (near.join(codes.select(F.col("line").alias("a"), F.col("codes").alias("x")), "a")
-             .join(codes.select(F.col("line").alias("b"), F.col("codes").alias("y")), "b")
-             .where(F.call_function("levenshtein", "x", "y", allowed) >= 0).select("a", "b"))
+    words = F.transform(F.split("normal", " "), lambda w: F.hash(w))
+    distinct = (lines.select("doc", "position", "line", words.alias("words")).groupBy("line")
+                .agg(F.min(F.struct("doc", "position")).alias("first"), F.count("*").alias("copies"),
+                     F.first("words").alias("words")).checkpoint())
+    first = distinct.drop("words")
+    links = _similar_lines(distinct.select("line", "words"), similarity)
 
     groups = connected_components(links).withColumnRenamed("node", "line")
     grouped = first.join(groups, "line", "left").withColumn("group", F.coalesce("component", "line"))

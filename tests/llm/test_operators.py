@@ -140,6 +140,22 @@ def test_most_lines_with_a_changed_word_are_found(spark):
     assert len(removed) >= 180 and min(removed) >= 200
 
 
+def test_all_lines_within_the_allowed_edits_are_found(spark):
+    """Lines of invented, partly frequent words: 600 of them, then each with a fifth of its words edited."""
+    rng = random.Random(4)
+    word = lambda: rng.choice(WORDS) if rng.random() < 0.5 else f"w{rng.randrange(5000)}"
+    made = [[word() for _ in range(rng.choice([10, 20, 45]))] for _ in range(600)]
+    edited = []
+    for words in made:
+        words, edits = list(words), len(words) // 5
+        for k, at in enumerate(sorted(rng.sample(range(len(words)), edits), reverse=True)):
+            words[at:at + 1] = [["other"], []][k % 2]
+        edited.append(words)
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(made + edited)], "doc_id long, text string")
+    removed = {r["doc_id"] for r in line_dedup.remove_repeated_lines(df).where("lines_removed > 0").collect()}
+    assert removed == set(range(600, 1200))
+
+
 def _vectors():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(60, 16))
