@@ -26,6 +26,7 @@ from frostline.llm.components import connected_components
 from frostline.session import shared_dir
 
 _RANKS = 1 << 14  # words are ranked by frequency in so many classes
+_FEW_EDITS = 32  # tried first, as the time for long lines grows with the edits
 
 
 def _word_ranks(texts: DataFrame) -> Column:
@@ -87,9 +88,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     asked = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
     codes = texts.join(asked, "line", "left_semi").select("line", _word_codes("words").alias("codes"))
     allowed = _allowed(F.greatest(F.length("x"), F.length("y")), similarity)
+    within = lambda edits: F.call_function("levenshtein", "x", "y", edits) >= 0
     return (pairs.join(codes.select(F.col("line").alias("a"), F.col("codes").alias("x")), "a")
             .join(codes.select(F.col("line").alias("b"), F.col("codes").alias("y")), "b")
-            .where(F.call_function("levenshtein", "x", "y", allowed) >= 0).select("a", "b").checkpoint())
+            .where(within(F.least(allowed, F.lit(_FEW_EDITS))) | ((allowed > _FEW_EDITS) & within(allowed)))
+            .select("a", "b").checkpoint())
 
 
 def _similar_lines(texts: DataFrame, similarity: float) -> DataFrame:

@@ -156,6 +156,15 @@ def test_all_lines_within_the_allowed_edits_are_found(spark):
     assert removed == set(range(600, 1200))
 
 
+def test_a_changed_word_in_a_very_long_line_is_found(spark):
+    """A line of 33,000 invented words and its copy with one word changed."""
+    rng = random.Random(2)
+    words = [f"w{rng.randrange(5000)}" for _ in range(33000)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:700], "other", *words[701:]]))]
+    out = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["lines_removed"] for r in out.collect()} == {1: 0, 2: 1}
+
+
 def _vectors():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(60, 16))
