@@ -244,6 +244,61 @@ def test_suffix_model_scores(docs, nothing):
     assert suffix_model.score_documents(nothing, F.lit(False)).count() == 0
 
 
+def _tree_scores(train, texts, longest):
+    """Log10 probabilities by a suffix tree built context by context, and its depth."""
+    words = Counter(w for ws in train for w in ws)
+    base = lambda w: (words[w] + 1) / (sum(words.values()) + len(words) + 1)
+    levels = []  # per length: kept contexts with their next words
+
+    def p(before, w, length):
+        if not length:
+            return base(w)
+        shorter = p(before, w, length - 1)
+        after = levels[length - 1].get(tuple(before[-length:])) if len(before) >= length else None
+        if not after:
+            return shorter
+        return (max(after[w] - 0.75, 0) + 0.75 * len(after) * shorter) / sum(after.values())
+
+    while len(levels) < longest and (not levels or levels[-1]):
+        n, found = len(levels) + 1, {}
+        for ws in train:
+            for i in range(n, len(ws)):
+                found.setdefault(tuple(ws[i - n:i]), Counter())[ws[i]] += 1
+        kept = {}
+        for context, after in found.items():
+            size, gain = sum(after.values()), 0
+            for w, c in after.items() if size > 1 else ():
+                q = p(context, w, n - 1)
+                others = (c - 1.75 + 0.75 * len(after) * q if c > 1 else 0.75 * (len(after) - 1) * q) / (size - 1)
+                gain += c * math.log(max(others, 1e-30) / q)
+            if gain > 1:
+                kept[context] = after
+        levels.append(kept)
+    return [sum(math.log10(p(ws[:i], w, len(levels))) for i, w in enumerate(ws)) for ws in texts], len(levels)
+
+
+def _passages():
+    """Invented texts of few words, with passages that occur in two or more of them."""
+    rng = random.Random(8)
+    text = lambda n: [rng.choice(WORDS[:8]) for _ in range(n)]
+    shared = [text(12) for _ in range(6)]
+    return [text(20) + shared[i % 6] + text(5) + shared[i * i % 6] for i in range(24)]
+
+
+def _check_tree(spark, longest, **options):
+    texts = _passages()
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = suffix_model.score_documents(df.repartition(3), F.col("doc_id") % 4 == 0, **options).collect()
+    ended = [[*t, None] for t in texts]
+    expected, depth = _tree_scores([t for i, t in enumerate(ended) if i % 4], ended, longest)
+    assert [r["score"] for r in sorted(rows)] == pytest.approx(expected, abs=1e-6)
+    return depth
+
+
+def test_contexts_seen_twice_are_judged_like_others(spark):
+    _check_tree(spark, 2, longest_context=2)
+
+
 def test_pieces_match_the_model_and_decode(docs):
     import sentencepiece
     model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
