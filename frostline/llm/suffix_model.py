@@ -30,14 +30,15 @@ from frostline.session import run_root, shared_dir
 BLOCK_BYTES = 5 << 20
 BUCKET_CHARS = 10 << 20
 DISCOUNT = 0.75  # taken from each count and given to the shorter context
-WIDE_SHARE = 0.25  # the shorter context's share under very frequent contexts
 EVIDENCE = 1.0  # nats by which a kept context improves on its parent
-SPREAD_COUNT = 1 << 16  # contexts this frequent are kept and dealt over all buckets
-_WIDE = np.uint32(0xFFFFFFFF)
+SPREAD_COUNT = 1 << 16  # contexts this frequent are dealt over all buckets
 _END = np.uint64(1)
 _NO_ID = np.iinfo(np.int64).min
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
-_REPLY = "block string, level long, bucket long, counts binary, followers binary, total long, distinct long"
+_REPLY = "block string, level long, bucket long, counts binary, followers binary, total long, distinct long, " \
+         "frequent array<struct<context: long, size: long, followers: long, counts: binary, parents: binary>>"
+_FREQUENT = pa.list_(pa.struct([("context", pa.int64()), ("size", pa.int64()), ("followers", pa.int64()),
+                                ("counts", pa.binary()), ("parents", pa.binary())]))
 
 
 def _save(folder: str, block: str, **arrays: np.ndarray) -> None:
@@ -110,6 +111,50 @@ _REQUEST = ("bucket long, block string, level long, contexts binary, lengths bin
             "counts binary, parents binary, wide binary")
 
 
+def _gains(total: np.ndarray, parent: np.ndarray, size, followers) -> np.ndarray:
+    """What each next word adds to its context's divergence from the parent's
+    distribution, in nats. Each occurrence is predicted from the others, so
+    chance patterns don't count as evidence."""
+    others = np.where(total > 1, total - 1 - DISCOUNT + DISCOUNT * followers * parent,
+                      DISCOUNT * (followers - 1) * parent) / np.maximum(size - 1, 1)
+    return total * np.log(np.maximum(others, 1e-30) / parent)
+
+
+def _parts(context: np.ndarray, total: np.ndarray, parents: np.ndarray) -> list[dict]:
+    """One bucket's share of the contexts that are dealt over all buckets."""
+    order = np.argsort(context, kind="stable")
+    context, total, parents = context[order], total[order], parents[order]
+    starts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])) if len(context) else []
+    return [{"context": int(context[a:a + 1].view(np.int64)[0]), "size": int(total[a:z].sum()),
+             "followers": int((total[a:z] > 0).sum()), "counts": total[a:z].astype("<u4").tobytes(),
+             "parents": parents[a:z].astype("<f2").tobytes()}
+            for a, z in zip(starts, [*starts[1:], len(context)])]
+
+
+def _judge_frequent(answer: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts dealt over all buckets, in order, and their followers or 0 if dropped.
+
+    Each stands for SPREAD_COUNT tokens or more, so there are few."""
+    parts = answer.select(F.inline("frequent"))
+    whole = parts.groupBy("context").agg(F.sum("size").alias("whole_size"),
+                                         F.sum("followers").alias("whole_followers"))
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = [float(_gains(np.frombuffer(r["counts"], "<u4").astype(np.float64),
+                                 np.exp(np.frombuffer(r["parents"], "<f2").astype(np.float64)),
+                                 r["whole_size"], r["whole_followers"]).sum()) for r in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("context"), batch.column("whole_followers"),
+                                              pa.array(sums, pa.float64())], names=["context", "followers", "gain"])
+
+    rows = (parts.join(whole, "context").mapInArrow(gains, "context long, followers long, gain double")
+            .groupBy("context").agg(F.first("followers").alias("followers"), F.sum("gain").alias("gain")).collect())
+    context = np.array([r["context"] for r in rows], dtype=np.int64).view(np.uint64)
+    followers = np.array([r["followers"] if r["gain"] > EVIDENCE else 0 for r in rows], dtype="<u4")
+    order = np.argsort(context)
+    return context[order], followers[order]
+
+
 def _answer(key, table):
     """Add up one bucket's counts over all blocks and test its contexts."""
     rows = table.to_pylist()
@@ -126,31 +171,30 @@ def _answer(key, table):
     size = np.bincount(node, counts)
     own = node[first]
     followers = np.bincount(own, total > 0, minlength=len(size))
-    # Divergence from the parent's distribution, in nats. Each occurrence is
-    # predicted from the others, so chance patterns don't count as evidence.
-    parent = np.exp(parents[first])
-    others = np.where(total > 1, total - 1 - DISCOUNT + DISCOUNT * followers[own] * parent,
-                      DISCOUNT * (followers[own] - 1) * parent) / np.maximum(size[own] - 1, 1)
-    gain = np.bincount(own, total * np.log(np.maximum(others, 1e-30) / parent), minlength=len(size))
-    kept = np.where(wide, _WIDE, np.where(gain > EVIDENCE, followers, 0)[node]).astype("<u4")
+    gain = np.bincount(own, _gains(total, np.exp(parents[first]), size[own], followers[own]), minlength=len(size))
+    kept = np.where(wide, 0, np.where(gain > EVIDENCE, followers, 0)[node]).astype("<u4")
+    shared = first[wide[first]] if rows[0]["level"] else first[:0]
     out, at = [], 0
     for r, n in zip(rows, lengths):
         z = at + int(n.sum())
         out.append({"block": r["block"], "level": r["level"], "bucket": r["bucket"],
                     "counts": total[pair[at:z]].astype("<u4").tobytes(),
-                    "followers": kept[at:z].tobytes(), "total": 0, "distinct": 0})
+                    "followers": kept[at:z].tobytes(), "total": 0, "distinct": 0, "frequent": []})
         at = z
-    out[0] |= {"total": int(total.sum()), "distinct": int((total > 0).sum())}
+    out[0] |= {"total": int(total.sum()), "distinct": int((total > 0).sum()),
+               "frequent": _parts(context[shared], total[pair[shared]], parents[shared])}
     return pa.Table.from_pylist(out, schema=pa.schema([
         ("block", pa.string()), ("level", pa.int64()), ("bucket", pa.int64()), ("counts", pa.binary()),
-        ("followers", pa.binary()), ("total", pa.int64()), ("distinct", pa.int64())]))
+        ("followers", pa.binary()), ("total", pa.int64()), ("distinct", pa.int64()),
+        ("frequent", _FREQUENT)]))
 
 
 class _Block:
     """A block's tokens with the probabilities its replies allow so far."""
 
-    def __init__(self, data: dict[str, np.ndarray], buckets: int) -> None:
+    def __init__(self, data: dict[str, np.ndarray], buckets: int, spread_count: int) -> None:
         self.bounds, self.doc_id, self.buckets = data["bounds"], data["doc_id"], buckets
+        self.spread_count = spread_count
         self.word = data["words"][data["index"]]
         self.train = np.repeat(~data["held_out"], np.diff(self.bounds)).astype(np.float64)
         self.place = np.arange(len(self.word)) - np.repeat(self.bounds[:-1], np.diff(self.bounds))
@@ -162,7 +206,8 @@ class _Block:
     def requests(self) -> _Requests:
         return _Requests(self.context, self.word, self.wanted, self.spread, self.buckets)
 
-    def advance(self, level: int, replies: list[dict], tokens: int, words: int) -> None:
+    def advance(self, level: int, replies: list[dict], tokens: int, words: int,
+                frequent: tuple[np.ndarray, np.ndarray]) -> None:
         """Take in the replies of ``level`` and prepare the next one."""
         asked = self.requests()
         replies = sorted(replies, key=lambda r: r["bucket"])
@@ -177,10 +222,12 @@ class _Block:
         else:
             followers = np.zeros(len(self.word), dtype="<u4")
             followers[asked.wanted] = kept[asked.where]
+            spread = np.flatnonzero(self.wanted & self.spread)
+            if len(spread):
+                followers[spread] = frequent[1][np.searchsorted(frequent[0], self.context[spread])]
             size = np.maximum(self.size, 1)
             longer = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * followers * self.p) / size
-            wide = (1 - WIDE_SHARE) * count / size + WIDE_SHARE * self.p
-            self.p = np.where(followers == _WIDE, wide, np.where(followers > 0, longer, self.p))
+            self.p = np.where(followers > 0, longer, self.p)
         # The next context is this one with the word before it in front. It
         # occurred as often as the last token's n-gram of this level.
         before = np.concatenate([[0], np.arange(len(self.word) - 1)])
@@ -189,10 +236,11 @@ class _Block:
         chain = mix64(self.context[before] * _ROLL + self.word[before] + np.uint64(level))
         self.context = np.where(inside, chain, np.uint64(0))
         self.wanted = self.size >= 2
-        self.spread = self.size >= SPREAD_COUNT
+        self.spread = self.size >= self.spread_count
 
 
-def score_documents(docs: DataFrame, held_out: Column, longest_context: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, longest_context: int = 2,
+                    spread_count: int = SPREAD_COUNT) -> DataFrame:
     """Log10 probability of each text of ``docs`` (doc_id, text).
 
     The model learns from the rows for which ``held_out`` is false. Texts are
@@ -228,13 +276,13 @@ def score_documents(docs: DataFrame, held_out: Column, longest_context: int = 2)
                 name = f"{TaskContext.get().partitionId()}-{number}"
                 number += 1
                 _save(folder, name, **data)
-                block = _Block(data, buckets)
+                block = _Block(data, buckets, spread_count)
                 yield from block.requests().rows(name, 0, block.train, block.p, block.spread)
 
     def restore(rows: list[dict], sizes: list[tuple[int, int]], level: int) -> _Block:
-        block = _Block(_load(folder, rows[0]["block"]), buckets)
+        block = _Block(_load(folder, rows[0]["block"]), buckets, spread_count)
         for k in range(level + 1):
-            block.advance(k, [r for r in rows if r["level"] == k], *sizes[0])
+            block.advance(k, [r for r in rows if r["level"] == k], *sizes[0], frequent[k])
         return block
 
     def ask(level: int, sizes: list[tuple[int, int]]):
@@ -248,13 +296,15 @@ def score_documents(docs: DataFrame, held_out: Column, longest_context: int = 2)
     empty = pa.schema([("bucket", pa.int64()), ("block", pa.string()), ("level", pa.int64()),
                        *[(c, pa.binary()) for c in ("contexts", "lengths", "words", "counts", "parents", "wide")]])
     asked = docs.mapInArrow(start, _REQUEST)
-    replies, sizes = None, []
+    replies, sizes, frequent = None, [], []
     for level in range(longest_context + 1):
         path = f"{folder}/replies-{level}"
         asked.groupBy("bucket").applyInArrow(_answer, _REPLY).write.parquet(path)
         answer = spark.read.schema(_REPLY).parquet(path)
         row = answer.agg(F.sum("total"), F.sum("distinct")).first()
         sizes.append((row[0] or 0, row[1] or 0))
+        frequent.append(_judge_frequent(answer))
+        answer = answer.drop("frequent")
         replies = answer if replies is None else replies.union(answer)
         asked = replies.groupBy("block").applyInArrow(ask(level + 1, sizes), _REQUEST)
 
