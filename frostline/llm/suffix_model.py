@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,11 @@ BUCKET_CHARS = 10 << 20
 DISCOUNT = 0.75  # taken from each count and given to the shorter context
 EVIDENCE = 1.0  # nats by which a kept context improves on its parent
 SPREAD_COUNT = 1 << 16  # contexts this frequent are dealt over all buckets
+_OPEN = np.uint32(1 << 31)  # marks contexts that may have longer ones worth keeping
 _END = np.uint64(1)
 _NO_ID = np.iinfo(np.int64).min
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
-_REPLY = "block string, level long, bucket long, counts binary, followers binary, total long, distinct long, " \
+_REPLY = "block string, level long, bucket long, counts binary, followers binary, sizes binary, total long, distinct long, kept long, " \
          "frequent array<struct<context: long, size: long, followers: long, counts: binary, parents: binary>>"
 _FREQUENT = pa.list_(pa.struct([("context", pa.int64()), ("size", pa.int64()), ("followers", pa.int64()),
                                 ("counts", pa.binary()), ("parents", pa.binary())]))
@@ -120,6 +122,12 @@ def _gains(total: np.ndarray, parent: np.ndarray, size, followers) -> np.ndarray
     return total * np.log(np.maximum(others, 1e-30) / parent)
 
 
+def _room(total: np.ndarray, p: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The most each next word can add to the gain of any longer context."""
+    best = 1 - DISCOUNT * (1 - p) / np.maximum(size - 1, 1)
+    return np.where((total > 1) & (size > 1), total * np.log(np.maximum(best / p, 1)), 0)
+
+
 def _parts(context: np.ndarray, total: np.ndarray, parents: np.ndarray) -> list[dict]:
     """One bucket's share of the contexts that are dealt over all buckets."""
     order = np.argsort(context, kind="stable")
@@ -131,8 +139,8 @@ def _parts(context: np.ndarray, total: np.ndarray, parents: np.ndarray) -> list[
             for a, z in zip(starts, [*starts[1:], len(context)])]
 
 
-def _judge_frequent(answer: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Contexts dealt over all buckets, in order, and their followers or 0 if dropped.
+def _judge_frequent(answer: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Contexts dealt over all buckets, in order, their followers or 0 if dropped, and sizes.
 
     Each stands for SPREAD_COUNT tokens or more, so there are few."""
     parts = answer.select(F.inline("frequent"))
@@ -144,15 +152,17 @@ def _judge_frequent(answer: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             sums = [float(_gains(np.frombuffer(r["counts"], "<u4").astype(np.float64),
                                  np.exp(np.frombuffer(r["parents"], "<f2").astype(np.float64)),
                                  r["whole_size"], r["whole_followers"]).sum()) for r in batch.to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("context"), batch.column("whole_followers"),
-                                              pa.array(sums, pa.float64())], names=["context", "followers", "gain"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("context"), batch.column("whole_followers"), batch.column("whole_size"),
+                 pa.array(sums, pa.float64())], names=["context", "followers", "size", "gain"])
 
-    rows = (parts.join(whole, "context").mapInArrow(gains, "context long, followers long, gain double")
-            .groupBy("context").agg(F.first("followers").alias("followers"), F.sum("gain").alias("gain")).collect())
+    rows = (parts.join(whole, "context").mapInArrow(gains, "context long, followers long, size long, gain double")
+            .groupBy("context").agg(F.first("followers").alias("followers"), F.first("size").alias("size"),
+                                     F.sum("gain").alias("gain")).collect())
     context = np.array([r["context"] for r in rows], dtype=np.int64).view(np.uint64)
     followers = np.array([r["followers"] if r["gain"] > EVIDENCE else 0 for r in rows], dtype="<u4")
     order = np.argsort(context)
-    return context[order], followers[order]
+    return context[order], followers[order], np.array([r["size"] for r in rows], dtype=np.float64)[order]
 
 
 def _answer(key, table):
@@ -171,22 +181,29 @@ def _answer(key, table):
     size = np.bincount(node, counts)
     own = node[first]
     followers = np.bincount(own, total > 0, minlength=len(size))
-    gain = np.bincount(own, _gains(total, np.exp(parents[first]), size[own], followers[own]), minlength=len(size))
+    parent = np.exp(parents[first])
+    gain = np.bincount(own, _gains(total, parent, size[own], followers[own]), minlength=len(size))
+    longer = (np.maximum(total - DISCOUNT, 0) + DISCOUNT * followers[own] * parent) / np.maximum(size[own], 1)
+    p = np.where(gain[own] > EVIDENCE, longer, parent)
+    # Half precision of the parents calls for some slack.
+    may_grow = np.bincount(own, _room(total, p, size[own]), minlength=len(size)) > 0.9 * EVIDENCE
     kept = np.where(wide, 0, np.where(gain > EVIDENCE, followers, 0)[node]).astype("<u4")
+    reply = kept | np.where(wide | may_grow[node], _OPEN, np.uint32(0))
     shared = first[wide[first]] if rows[0]["level"] else first[:0]
     out, at = [], 0
     for r, n in zip(rows, lengths):
         z = at + int(n.sum())
         out.append({"block": r["block"], "level": r["level"], "bucket": r["bucket"],
                     "counts": total[pair[at:z]].astype("<u4").tobytes(),
-                    "followers": kept[at:z].tobytes(), "total": 0, "distinct": 0, "frequent": []})
+                    "followers": reply[at:z].astype("<u4").tobytes(),
+                    "sizes": size[node[at:z]].astype("<u4").tobytes(), "total": 0, "distinct": 0, "kept": 0, "frequent": []})
         at = z
     out[0] |= {"total": int(total.sum()), "distinct": int((total > 0).sum()),
-               "frequent": _parts(context[shared], total[pair[shared]], parents[shared])}
+               "kept": int(np.count_nonzero(kept)), "frequent": _parts(context[shared], total[pair[shared]], parents[shared])}
     return pa.Table.from_pylist(out, schema=pa.schema([
         ("block", pa.string()), ("level", pa.int64()), ("bucket", pa.int64()), ("counts", pa.binary()),
-        ("followers", pa.binary()), ("total", pa.int64()), ("distinct", pa.int64()),
-        ("frequent", _FREQUENT)]))
+        ("followers", pa.binary()), ("sizes", pa.binary()), ("total", pa.int64()), ("distinct", pa.int64()),
+        ("kept", pa.int64()), ("frequent", _FREQUENT)]))
 
 
 class _Block:
@@ -207,39 +224,44 @@ class _Block:
         return _Requests(self.context, self.word, self.wanted, self.spread, self.buckets)
 
     def advance(self, level: int, replies: list[dict], tokens: int, words: int,
-                frequent: tuple[np.ndarray, np.ndarray]) -> None:
+                frequent: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
         """Take in the replies of ``level`` and prepare the next one."""
         asked = self.requests()
         replies = sorted(replies, key=lambda r: r["bucket"])
-        counts = np.concatenate([np.frombuffer(r["counts"], "<u4") for r in replies]).astype(np.float64)
-        kept = np.concatenate([np.frombuffer(r["followers"], "<u4") for r in replies])
+        counts, kept, sizes = (np.frombuffer(b"".join(r[c] for r in replies), "<u4")
+                               for c in ("counts", "followers", "sizes"))
         count = np.zeros(len(self.word))
         count[asked.wanted] = counts[asked.where]
         if level == 0:
-            self.known = count
+            self.known = self.most = count
             self.p = (count + 1) / (tokens + words + 1)
             self.base = self.p
         else:
             followers = np.zeros(len(self.word), dtype="<u4")
-            followers[asked.wanted] = kept[asked.where]
+            followers[asked.wanted] = kept[asked.where] & ~_OPEN
+            size = np.ones(len(self.word))
+            size[asked.wanted] = np.maximum(sizes[asked.where], 1)
             spread = np.flatnonzero(self.wanted & self.spread)
             if len(spread):
-                followers[spread] = frequent[1][np.searchsorted(frequent[0], self.context[spread])]
-            size = np.maximum(self.size, 1)
+                at = np.searchsorted(frequent[0], self.context[spread])
+                followers[spread], size[spread] = frequent[1][at], np.maximum(frequent[2][at], 1)
             longer = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * followers * self.p) / size
             self.p = np.where(followers > 0, longer, self.p)
+            self.most = np.where(self.wanted, count, np.minimum(self.most, self.size))
+        may_grow = np.zeros(len(self.word), dtype=bool)
+        may_grow[asked.wanted] = (kept[asked.where] & _OPEN) > 0 if level else True
         # The next context is this one with the word before it in front. It
-        # occurred as often as the last token's n-gram of this level.
+        # occurred at most as often as the last token's n-gram of this level.
         before = np.concatenate([[0], np.arange(len(self.word) - 1)])
         inside = self.place > level
-        self.size = np.where(inside, count[before], 0)
+        self.size = np.where(inside, self.most[before], 0)
         chain = mix64(self.context[before] * _ROLL + self.word[before] + np.uint64(level))
         self.context = np.where(inside, chain, np.uint64(0))
-        self.wanted = self.size >= 2
+        self.wanted = may_grow & (self.size >= 2)
         self.spread = self.size >= self.spread_count
 
 
-def score_documents(docs: DataFrame, held_out: Column, longest_context: int = 2,
+def score_documents(docs: DataFrame, held_out: Column, longest_context: int | None = None,
                     spread_count: int = SPREAD_COUNT) -> DataFrame:
     """Log10 probability of each text of ``docs`` (doc_id, text).
 
@@ -247,7 +269,8 @@ def score_documents(docs: DataFrame, held_out: Column, longest_context: int = 2,
     lower-cased in A-Z and divided by ASCII white space; an end token follows
     and counts like a word. Returns one row per input row: doc_id, held_out,
     n_tokens, n_known (tokens seen in training), train_tokens, base_score
-    (smoothed word frequencies alone) and score.
+    (smoothed word frequencies alone) and score. Contexts grow until none of a
+    length is kept, or up to ``longest_context`` words.
 
     NULL and blank texts consist of the end token. Repeated rows count as
     often as they occur. NULL in ``held_out`` means false. Without training
@@ -297,19 +320,21 @@ def score_documents(docs: DataFrame, held_out: Column, longest_context: int = 2,
                        *[(c, pa.binary()) for c in ("contexts", "lengths", "words", "counts", "parents", "wide")]])
     asked = docs.mapInArrow(start, _REQUEST)
     replies, sizes, frequent = None, [], []
-    for level in range(longest_context + 1):
+    for level in count():
         path = f"{folder}/replies-{level}"
         asked.groupBy("bucket").applyInArrow(_answer, _REPLY).write.parquet(path)
         answer = spark.read.schema(_REPLY).parquet(path)
-        row = answer.agg(F.sum("total"), F.sum("distinct")).first()
+        row = answer.agg(F.sum("total"), F.sum("distinct"), F.sum("kept")).first()
         sizes.append((row[0] or 0, row[1] or 0))
         frequent.append(_judge_frequent(answer))
         answer = answer.drop("frequent")
         replies = answer if replies is None else replies.union(answer)
+        if level == longest_context or (level and not row[2] and not frequent[-1][1].any()):
+            break
         asked = replies.groupBy("block").applyInArrow(ask(level + 1, sizes), _REQUEST)
 
     def finish(key, table):
-        block = restore(table.to_pylist(), sizes, longest_context)
+        block = restore(table.to_pylist(), sizes, level)
         total = lambda x: np.add.reduceat(x, block.bounds[:-1])
         ids = block.doc_id
         return pa.table({"doc_id": pa.array(ids, mask=ids == _NO_ID),

@@ -303,6 +303,10 @@ def test_contexts_dealt_over_all_buckets_are_judged_like_others(spark):
     _check_tree(spark, 2, longest_context=2, spread_count=20)
 
 
+def test_contexts_grow_while_some_are_kept(spark):
+    assert _check_tree(spark, 99) > 3
+
+
 def test_pieces_match_the_model_and_decode(docs):
     import sentencepiece
     model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
