@@ -255,11 +255,12 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80,
         "content AS a", "first_value(content) OVER (PARTITION BY segment ORDER BY content) AS b")
         .where("a <> b").distinct())
     groups = connected_components(shared).withColumnRenamed("node", "content")
-    # (leader, group, n) of every set that may have a partner.
-    possible = groups.join(leaders, "content").drop("content").checkpoint()
+    # (content, component, leader, n) of every set that may have a partner.
+    possible = groups.join(leaders, "content").checkpoint()
     links = _join_groups(known, possible, words, percent, chunk_shingles)
-    linked = connected_components(links).withColumnRenamed("node", "leader")
-    classes = leaders.join(linked, "leader").select("content", "component")
+    linked = connected_components(links).withColumnRenamed("node", "content").join(leaders, "content")
+    lowest = linked.groupBy("component").agg(F.min("leader").alias("lowest"))
+    classes = linked.join(lowest, "component").select("content", F.col("lowest").alias("component"))
     return (summary.join(classes, "content", "left")
             .select("doc_id", "n_shingles", "content", "component")
             .join(leaders.select("content", "leader"), "content", "left")
@@ -270,31 +271,34 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80,
 
 def _join_groups(docs: DataFrame, possible: DataFrame, words: int, percent: int,
                  chunk_shingles: int) -> DataFrame:
-    """Links (a, b) that connect the linked leaders of every group."""
+    """Links (a, b) that connect the linked contents of every group."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 values, bounds = shingle_sets(part.column("text"), words)
+                # Rows of one doc_id may differ in text; each content takes its own.
+                own = pa.array(_digests(values, bounds) == part.column("content").to_numpy())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("leader"), part.column("component"), part.column("chunks"),
+                    [part.column("content"), part.column("component"), part.column("chunks"),
                      binary_column(values, bounds).cast(pa.binary())],
-                    names=["leader", "component", "chunks", "shingles"])
+                    names=["content", "component", "chunks", "shingles"]).filter(own)
 
     chunks = (possible.groupBy("component")
               .agg(F.ceil(F.sum("n") / chunk_shingles).alias("chunks")))
     sets = (docs.join(possible.join(chunks, "component"), docs["doc_id"] == possible["leader"])
-            .dropDuplicates(["leader"]).select("leader", "component", "chunks", "text")
-            .mapInArrow(read, "leader long, component long, chunks long, shingles binary"))
+            .withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["leader", "content", "text_hash"])
+            .select("content", "component", "chunks", "text")
+            .mapInArrow(read, "content long, component long, chunks long, shingles binary"))
     # Large groups are cut into chunks; each pair of chunks is one tile.
-    tiles = (sets.withColumn("mine", F.expr("pmod(xxhash64(leader), chunks)"))
+    tiles = (sets.withColumn("mine", F.expr("pmod(xxhash64(content), chunks)"))
              .withColumn("tile", F.explode(F.expr(
                  "transform(sequence(0L, chunks - 1), k -> struct("
                  "least(mine, k) AS i, greatest(mine, k) AS j))")))
-             .select("component", "tile.*", "mine", "leader", "shingles"))
+             .select("component", "tile.*", "mine", "content", "shingles"))
 
     def join(key, table):
         i, j = key[1].as_py(), key[2].as_py()
-        ids, mine = table["leader"].to_pylist(), table["mine"].to_pylist()
+        ids, mine = table["content"].to_pylist(), table["mine"].to_pylist()
         sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table["shingles"]]
         bits = 1 << (4 * max(map(len, sets))).bit_length()
         union = LocalUnion(len(ids))

@@ -114,6 +114,16 @@ def test_shingle_join_matches_all_pairs(docs, nothing, n, percent, chunk):
     assert shingle_join.link_documents(nothing).count() == 0
 
 
+def test_both_texts_of_a_repeated_id_keep_their_links(spark):
+    """Two invented texts under one id, each with a near copy of its own."""
+    rng = random.Random(5)
+    a, b = (" ".join(f"w{rng.randrange(999)}" for _ in range(80)) for _ in range(2))
+    rows = [(5, a), (5, b), (7, a + " end"), (8, b + " end"), (3, b + " last")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r["doc_id"], r["component_id"]) for r in shingle_join.link_documents(df).collect())
+    assert got == [(3, 3), (5, 3), (5, 5), (7, 5), (8, 3)]
+
+
 def test_lines_keep_their_first_occurrence(spark, nothing):
     long = " ".join(WORDS * 3)
     rows = [(1, f"{long}\nOnly here\n\nshared line"), (2, f"Shared LINE \n{long} extra\nmine"),
