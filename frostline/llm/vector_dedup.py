@@ -83,8 +83,6 @@ def _rotation(size: int) -> np.ndarray:
 def _pairs_in_blocks(groups: DataFrame, cosine: float, blocks: int, budget: float,
                      chunk_rows: int) -> DataFrame:
     """Rows (leader, links, root): partial link counts and forest links."""
-    width = math.sqrt(budget) * 1.001
-
     def place(batches):
         """Deal each vector into one slab of every block."""
         for batch in batches:
@@ -97,7 +95,9 @@ def _pairs_in_blocks(groups: DataFrame, cosine: float, blocks: int, budget: floa
                 x = x / np.abs(x).max(axis=1, keepdims=True)
                 x = (x / np.linalg.norm(x, axis=1, keepdims=True)) @ _rotation(size)
                 unit = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), int(size)).cast(pa.list_(pa.float64()))
-                for b, part in enumerate(np.array_split(np.arange(size), min(blocks, size))):
+                parts = np.array_split(np.arange(size), min(blocks, size))
+                width = math.sqrt(budget * blocks / len(parts)) * 1.001
+                for b, part in enumerate(parts):
                     yield pa.RecordBatch.from_arrays(
                         [ids.take(pa.array(own)), copies.take(pa.array(own)), unit,
                          pa.array(np.full(len(own), size, dtype=np.int64)),

@@ -198,6 +198,16 @@ def test_vector_links_match_all_pairs(spark):
     assert vector_dedup.link_vectors(df.where("vec_id < 0")).count() == 0
 
 
+def test_short_vectors_link_like_all_pairs(spark):
+    rng = np.random.default_rng(6)
+    for size in (2, 3, 5):
+        x = rng.normal(size=(80, size))
+        df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)], "vec_id long, embedding array<double>")
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        got = {r["vec_id"]: r["n_links"] for r in vector_dedup.link_vectors(df).collect()}
+        assert got == dict(enumerate((x @ x.T >= 0.95).sum(axis=1) - 1))
+
+
 def test_top_k_matches_full_scores(spark):
     df = spark.createDataFrame(_vectors(), "vec_id long, embedding array<double>")
     got = {tuple(r) for r in top_k_search.top_k_inner_product(
