@@ -297,16 +297,16 @@ def _tree_scores(train, texts, longest):
     return [sum(math.log10(p(ws[:i], w, len(levels))) for i, w in enumerate(ws)) for ws in texts], len(levels)
 
 
-def _passages():
-    """Invented texts of few words, with passages that occur in two or more of them."""
+def _passages(kinds):
+    """Invented texts of few kinds of words, with passages that occur in two or more of them."""
     rng = random.Random(8)
-    text = lambda n: [rng.choice(WORDS[:8]) for _ in range(n)]
+    text = lambda n: [rng.choice(WORDS[:kinds]) for _ in range(n)]
     shared = [text(12) for _ in range(6)]
     return [text(20) + shared[i % 6] + text(5) + shared[i * i % 6] for i in range(24)]
 
 
-def _check_tree(spark, longest, **options):
-    texts = _passages()
+def _check_tree(spark, longest, kinds=8, **options):
+    texts = _passages(kinds)
     df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     rows = suffix_model.score_documents(df.repartition(3), F.col("doc_id") % 4 == 0, **options).collect()
     ended = [[*t, None] for t in texts]
@@ -316,7 +316,7 @@ def _check_tree(spark, longest, **options):
 
 
 def test_contexts_seen_twice_are_judged_like_others(spark):
-    _check_tree(spark, 2, longest_context=2)
+    _check_tree(spark, 2, kinds=20, longest_context=2)
 
 
 def test_contexts_dealt_over_all_buckets_are_judged_like_others(spark):
