@@ -8,9 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm import (line_dedup, packing, piece_transducer, quality, shingle_join,
-                           suffix_model, token_files, top_k_search, url_filter,
-                           vector_dedup)
+from frostline.llm import (collocations, exact_dedup, line_dedup, packing, piece_transducer,
+                           quality, shingle_join, suffix_model, token_files, top_k_search,
+                           url_filter, vector_dedup)
 from frostline.llm.shipping import ship_package
 from frostline.session import run_root
 
@@ -103,3 +103,17 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and the text decoded from them."""
     return piece_transducer.encode_pieces(_table(spark, data_dir, "documents"),
                                           _vocabulary("piece_bpe_32k.model"))
+
+
+def fixed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most typical phrases of two to five words in every language."""
+    return collocations.find_phrases(_table(spark, data_dir, "documents"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents stay when every text is kept once."""
+    state = run_root(spark, "exact-dedup")
+    # As a pattern, the path may also be that of a single file.
+    exact_dedup.absorb_documents(spark, f"{data_dir.rstrip('/')}/documents[.]parquet", state)
+    return exact_dedup.mark_copies(spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet"),
+                                   exact_dedup.first_copies(spark, state))
