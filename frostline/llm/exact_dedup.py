@@ -22,7 +22,9 @@ from frostline.session import shared_dir
 _ROWS_PER_PARTITION = 1 << 20  # of the state, which keeps its partitions for good
 _HOT_SHARE = 1000  # texts with more than this part of all rows are joined apart
 _SETTINGS = {"spark.sql.streaming.stateStore.providerClass":
-             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+             # Between runs the state need not stay open on the executors.
+             "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def normal_text(text: Column) -> Column:
@@ -61,9 +63,10 @@ def absorb_documents(spark: SparkSession, source: str, state: str,
 
 def first_copies(spark: SparkSession, state: str) -> DataFrame:
     """The entries under ``state``: digest, keep_id, file and copies."""
+    shared_dir(spark)
     return (spark.read.format("statestore").load(state)
             .select("key.digest", F.col("value.min.doc_id").alias("keep_id"), "value.min.file",
-                    F.col("value.count").alias("copies")))
+                    F.col("value.count").alias("copies")).checkpoint())
 
 
 def mark_copies(docs: DataFrame, firsts: DataFrame,
