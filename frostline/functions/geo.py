@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,26 @@ def unit_vector(lat, lon) -> tuple[Column, Column, Column]:
     """Cartesian coordinates of a point on the unit sphere."""
     phi, lam = F.radians(col_of(lat)), F.radians(col_of(lon))
     return F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
+
+
+def chord(km: float, radius: float = EARTH_RADIUS_KM) -> float:
+    """Straight-line length, on the unit sphere, of a great-circle distance."""
+    return 2 * math.sin(min(km / radius, math.pi) / 2)
+
+
+def cell(lat, lon, size: float) -> Column:
+    """The cube of edge ``size`` that holds a point of the unit sphere."""
+    return F.struct(*[F.floor(c / size).alias(n) for n, c in zip("xyz", unit_vector(lat, lon))])
+
+
+def cells_within(lat, lon, km: float, size: float) -> Column:
+    """All cubes of edge ``size`` that can hold points at most ``km`` away.
+
+    Joining one side's ``cell`` with the other's ``cells_within`` finds every
+    such pair once, also near the poles and across the 180th meridian.
+    """
+    reach = chord(km) * (1 + 1e-9) + 1e-12
+    x, y, z = (F.sequence(F.floor((c - reach) / size), F.floor((c + reach) / size))
+               for c in unit_vector(lat, lon))
+    return F.flatten(F.transform(x, lambda a: F.flatten(F.transform(y, lambda b: F.transform(
+        z, lambda c: F.struct(a.alias("x"), b.alias("y"), c.alias("z")))))))

@@ -76,24 +76,30 @@ def aircraft_hourly_positions(messages: DataFrame) -> DataFrame:
                  F.avg("longitude").alias("mean_longitude")))
 
 
-def aircraft_flight_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions of each aircraft split at silences longer than ``gap_minutes``.
+def session_numbers(times: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """Add ``session``: how many silences longer than ``gap_minutes`` came before.
 
-    Messages at the same instant are counted together first. The previous
-    message time and the running session number are computed per
-    aircraft-hour and carried across hours (one row per hour), so a
-    continuously transmitting aircraft is spread over many tasks.
+    ``times`` has one row per key and ``msg_time``. The previous time and the
+    running number are computed per key and hour and carried across hours (one
+    row per hour), so a key that never pauses is spread over many tasks.
     """
-    pts = (messages.where(F.col("aircraft").isNotNull() & F.col("msg_time").isNotNull())
-           .groupBy("aircraft", "msg_time").agg(F.count("*").alias("n"))
-           .withColumn("hour", F.date_trunc("hour", "msg_time")))
-    with_prev = previous_row(pts, ["aircraft"], "hour", ["msg_time"], ["msg_time"], out="_prev")
+    hourly = times.withColumn("_hour", F.date_trunc("hour", "msg_time"))
+    with_prev = previous_row(hourly, keys, "_hour", ["msg_time"], ["msg_time"], out="_prev")
     gap = F.col("msg_time") - F.col("_prev.msg_time")
     starts = with_prev.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (gap > F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")), 1)
         .otherwise(0))
-    numbered = running_sum(starts, ["aircraft"], "hour", ["msg_time"], "_start", out="_session")
-    return (numbered.groupBy("aircraft", "_session")
+    return running_sum(starts, keys, "_hour", ["msg_time"], "_start", out="session").drop("_hour", "_prev", "_start")
+
+
+def aircraft_flight_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each aircraft split at silences longer than ``gap_minutes``.
+
+    Messages at the same instant are counted together first.
+    """
+    times = (messages.where(F.col("aircraft").isNotNull() & F.col("msg_time").isNotNull())
+             .groupBy("aircraft", "msg_time").agg(F.count("*").alias("n")))
+    return (session_numbers(times, ["aircraft"], gap_minutes).groupBy("aircraft", "session")
             .agg(F.min("msg_time").alias("session_start"), F.max("msg_time").alias("session_end"),
                  F.sum("n").alias("messages"))
             .select("aircraft", "session_start", "session_end", "messages"))

@@ -112,19 +112,25 @@ m AS (SELECT *,
         CASE WHEN lh <> '' THEN CAST(lm AS INTEGER) WHEN sh <> '' THEN CAST(sm AS INTEGER) END AS tm,
         CASE WHEN lh <> '' THEN CAST(ls AS DOUBLE) WHEN sh <> '' THEN 0.0 END AS ts
       FROM d),
-msgs AS (SELECT file_name, line_no, {_F}[2] AS msg_type, NULLIF({_F}[5], '') AS aircraft, msg_date,
+parsed AS (SELECT file_name, line_no, {_F}[2] AS msg_type, NULLIF({_F}[5], '') AS aircraft, msg_date,
         msg_hour,
         CASE WHEN msg_date IS NOT NULL AND th BETWEEN 0 AND 23 AND tm BETWEEN 0 AND 59
                   AND ts >= 0 AND ts < 60
              THEN CAST(msg_date AS TIMESTAMP) + to_hours(th) + to_minutes(tm)
                   + to_microseconds(CAST(round(ts * 1000000) AS BIGINT)) END AS msg_time,
         {q.as_double(_F + '[15]', trim=False)} AS latitude,
-        {q.as_double(_F + '[16]', trim=False)} AS longitude
-      FROM m)
+        {q.as_double(_F + '[16]', trim=False)} AS longitude, NULLIF({_F}[11], '') AS callsign,
+        {q.as_int(_F + '[12]', trim=False)} AS altitude,
+        {_F}[2] = '3' AND coalesce({_F}[22], '') IN ('', '0') AS in_air
+      FROM m),
+msgs AS (SELECT * EXCLUDE (callsign, altitude, in_air) FROM parsed)
 """
 
 ADSB_MESSAGES_SQL = f"WITH {_MSG_FIELDS} SELECT * FROM msgs"
 
+# With callsign, altitude and in_air.
+FLIGHT_MESSAGES_SQL = f"WITH {_MSG_FIELDS} SELECT * FROM parsed"
+
 VALID_MESSAGES_SQL = f"""
 WITH {_MSG_FIELDS}
 SELECT * FROM msgs WHERE msg_type IN ('2', '3') AND aircraft IS NOT NULL

@@ -2,7 +2,8 @@
 
 Receiver logs use the comma-separated BaseStation format: field 0 ``MSG``,
 1 message type, 4 aircraft hex id, 6 date ``y/M/d``, 7 time
-``HH:mm:ss.SSS`` (some receivers write ``HHmm``), 14 latitude, 15 longitude.
+``HH:mm:ss.SSS`` (some receivers write ``HHmm``), 10 callsign, 11 altitude in
+feet, 14 latitude, 15 longitude, 21 whether the aircraft is on the ground.
 
 Track files hold aircraft id, three unused integers, latitude and longitude
 per line, separated by commas or by whitespace, decided line by line.
@@ -14,16 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.parsing import (
-    DOUBLE_PATTERN, as_double, blank_to_null, drop_trailing_cr, parsed_once, trim_space)
+    DOUBLE_PATTERN, as_double, as_int, blank_to_null, drop_trailing_cr, parsed_once, trim_space)
 from frostline.functions.text import ANY_WHITESPACE
 
 MIN_MESSAGE_FIELDS = 8
 # Message types of airborne position (3) and surface position (2) reports.
 POSITION_TYPES = ["2", "3"]
 
-_DATE = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
-_LONG_TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
-_SHORT_TIME = r"^[0-9]{4}$"
+_DATE = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
+_LONG_TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
+_SHORT_TIME = r"^[0-9]{4}\z"
 # Characters Python's str.strip() removes from ASCII text.
 _ASCII_SPACE = " \t\n\r\x0b\x0c"
 
@@ -44,13 +45,19 @@ MESSAGE_COLUMNS = ["file_name", "line_no", "msg_type", "aircraft", "msg_date", "
                    "msg_time", "latitude", "longitude"]
 
 
-def _parse_messages(staged: DataFrame, keep: list[str]) -> DataFrame:
+FLIGHT_COLUMNS = ["callsign", "altitude", "in_air"]
+
+
+def _parse_messages(staged: DataFrame, keep: list[str], flight_fields: bool) -> DataFrame:
     """Message fields in three steps; each step names what the next one
     reuses, so every field is trimmed and parsed once per line."""
     def f(i: int) -> Column:
         return _strip(F.get(F.col("fields"), i))
 
-    step1 = staged.select(*keep, f(1).alias("msg_type"), f(4).alias("_ac"), f(6).alias("_d"),
+    flight = [blank_to_null(f(10)).alias("callsign"), as_int(f(11), trim=False).alias("altitude"),
+              ((f(1) == "3") & F.coalesce(f(21), F.lit("")).isin("", "0")).alias("in_air")]
+    also = FLIGHT_COLUMNS if flight_fields else []
+    step1 = staged.select(*keep, *flight[:len(also)], f(1).alias("msg_type"), f(4).alias("_ac"), f(6).alias("_d"),
                           f(7).alias("_t"), f(14).alias("_lat"), f(15).alias("_lon"))
     d_ok = F.col("_d").rlike(_DATE)
     d_parts = F.split("_d", "/")
@@ -60,11 +67,11 @@ def _parse_messages(staged: DataFrame, keep: list[str]) -> DataFrame:
     head = F.when(F.col("_t").contains(":"), F.substring_index("_t", ":", 1)).otherwise(
         F.substring("_t", 1, 2))
     step2 = step1.select(
-        *keep, "msg_type", blank_to_null(F.col("_ac")).alias("aircraft"),
+        *keep, *also, "msg_type", blank_to_null(F.col("_ac")).alias("aircraft"),
         F.when(d_ok, d_parts[0].cast("int")).alias("_y"),
         F.when(d_ok, d_parts[1].cast("int")).alias("_m"),
         F.when(d_ok, d_parts[2].cast("int")).alias("_dd"),
-        F.when(head.rlike(r"^[0-9]+$"), head.try_cast("int")).alias("_hh"),
+        F.when(head.rlike(r"^[0-9]+\z"), head.try_cast("int")).alias("_hh"),
         F.when(long_ok, t_parts[0].cast("int")).when(short_ok, F.substring("_t", 1, 2).cast("int"))
         .alias("_th"),
         F.when(long_ok, t_parts[1].cast("int")).when(short_ok, F.substring("_t", 3, 2).cast("int"))
@@ -81,14 +88,18 @@ def _parse_messages(staged: DataFrame, keep: list[str]) -> DataFrame:
         F.when(F.col("_hh").between(0, 23), F.col("_hh")).alias("msg_hour"),
         F.when(in_range, F.try_make_timestamp_ntz("_y", "_m", "_dd", "_th", "_tm", "_ts"))
         .alias("msg_time"),
-        "latitude", "longitude")
+        "latitude", "longitude", *also)
     return parsed_once(step3)
 
 
-def parse_adsb_messages(raw: DataFrame, line: str = "line") -> DataFrame:
-    """One row per message line; other lines give none."""
+def parse_adsb_messages(raw: DataFrame, line: str = "line", flight_fields: bool = False) -> DataFrame:
+    """One row per message line; other lines give none.
+
+    ``flight_fields`` adds callsign, altitude and in_air, which is true for
+    position reports from the air.
+    """
     keep = [c for c in ("file_name", "line_no") if c in raw.columns]
-    return _parse_messages(adsb_fields(raw, line=line).where("is_message"), keep)
+    return _parse_messages(adsb_fields(raw, line=line).where("is_message"), keep, flight_fields)
 
 
 def quarantined_adsb_lines(raw: DataFrame, line: str = "line") -> DataFrame:

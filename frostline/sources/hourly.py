@@ -62,7 +62,7 @@ def hourly_obs_lines(raw: DataFrame, line: str = "line") -> DataFrame:
     step1 = raw.withColumn("_f", fields).select(
         *keep, F.size("_f").alias("_n"), f(0).alias("_id"), f(1).alias("_ts"),
         f(2).alias("_q"), f(3).alias("_t"), f(4).alias("_h"))
-    stamp_ok = F.col("_ts").rlike(r"^[0-9]{10}$")
+    stamp_ok = F.col("_ts").rlike(r"^[0-9]{10}\z")
     hour = F.substring("_ts", 9, 2).try_cast("int")
     step2 = step1.select(
         *keep, "_n", "_id",

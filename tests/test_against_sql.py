@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from frostline.plans import aviation, bags, climate, hourly, records, text
+from frostline.plans import aviation, bags, climate, flights, hourly, records, text
 
 from .conftest import bag_of_rows, close_rows, duck_views
 
@@ -76,6 +76,8 @@ CASES = {
     "aircraft_hourly_positions": (aviation.aircraft_hourly_positions,
                                   aviation.AIRCRAFT_HOURLY_POSITIONS_SQL),
     "adsb_quality_report": (aviation.adsb_quality_report, aviation.ADSB_QUALITY_REPORT_SQL),
+    "flight_log": (flights.flight_log, flights.FLIGHT_LOG_SQL),
+    "flight_weather": (flights.flight_weather, flights.FLIGHT_WEATHER_SQL),
     "track_length_km": (aviation.track_length_km, aviation.TRACK_LENGTH_KM_SQL),
     "scan_text_lines": (text.scan_text_lines, text.TEXT_LINES_SQL),
     "char_frequency": (text.char_frequency, text.CHAR_FREQUENCY_SQL),

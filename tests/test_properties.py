@@ -22,7 +22,6 @@ from frostline.plans import text as text_jobs
 from frostline.sources import sinks
 from frostline.sources.ghcnd import parse_daily_obs, parse_stations
 from frostline.sources.tables import read_raw
-from frostline.streaming.aircraft import read_hourly_counts, run_distinct_aircraft_stream
 from frostline.streaming.daily_files import read_observations, run_daily_files_stream
 
 from .conftest import bag_of_rows
@@ -290,25 +289,3 @@ def test_daily_stream_survives_restart(spark, sf001):
     run_daily_files_stream(spark, landing, ck, obs, bad)
     assert bag_of_rows(read_observations(spark, obs).collect()) == bag_of_rows(
         parse_daily_obs(raw).collect())
-
-
-def test_aircraft_stream_counts_late_messages_once(spark):
-    def msg(aircraft, day, time):
-        return f"MSG,3,1,1,{aircraft},1,2022/12/{day:02d},{time}"
-    batches = [
-        [msg("A", 1, "10:05:00.000"), msg("B", 1, "10:10:00.000"), msg("A", 1, "11:00:00.000")],
-        [msg("C", 1, "13:59:00.000"), msg("C", 1, "10:59:00.000")],  # C at 10:59 is 3 h late
-        [msg("D", 1, "14:30:00.000"), msg("A", 1, "10:20:00.000")],
-        [msg("END", 9, "00:00:00.000")], [""],
-    ]
-    run = tempfile.mkdtemp(prefix="adsb-stream-")
-    landing, ck, out = f"{run}/landing", f"{run}/ck", f"{run}/out"
-    schema = "file_name string, line_no bigint, line string"
-    for i, lines in enumerate(batches[:2]):
-        _write_landing(spark, [(f"f{i}", j, s) for j, s in enumerate(lines)], schema, landing)
-    run_distinct_aircraft_stream(spark, landing, ck, out)
-    for i, lines in enumerate(batches[2:], start=2):
-        _write_landing(spark, [(f"f{i}", j, s) for j, s in enumerate(lines)], schema, landing)
-    run_distinct_aircraft_stream(spark, landing, ck, out)
-    got = {r["slot"].hour: r["aircraft"] for r in read_hourly_counts(spark, out).collect()}
-    assert got == {10: 3, 11: 1, 13: 1, 14: 1}
