@@ -126,24 +126,26 @@ OBS_COLUMNS = ["station_id", "country_code", "network_code", "year", "month", "d
 
 def parse_daily_obs(raw: DataFrame, elements: Sequence[str] | None = None,
                     line: str = "line", file_name: str | None = "file_name",
-                    quality: bool = False) -> DataFrame:
+                    quality: bool = False, with_file: bool = False) -> DataFrame:
     """One row per station, day and element of every well-formed line.
 
     Restricting ``elements`` drops other lines before their slots are
     unpacked. Repeated lines give repeated rows; slots holding -9999 or lying past the month's end
-    give none. ``quality`` adds quality_flag, a blank for values not in doubt.
+    give none. ``quality`` adds quality_flag, a blank for values not in doubt;
+    ``with_file`` adds the line's file_name.
     """
     lines = _classified(raw, line, file_name).where("well_formed")
+    origin = [file_name] if with_file else []
     header = lines.select(
         cut("line", 0, 11).alias("station_id"), cut("line", 0, 2).alias("country_code"),
         cut("line", 2, 3).alias("network_code"), as_int(cut("line", 11, 15)).alias("year"),
         as_int(cut("line", 15, 17)).alias("month"), cut("line", 17, 21).alias("element"),
-        "line")
+        "line", *origin)
     if elements is not None:
         header = header.where(F.col("element").isin(list(elements)))
     slots = F.regexp_extract_all(_slot_area(F.col("line")), F.lit(_SLOT), 0 if quality else 1)
     days = header.select("station_id", "country_code", "network_code", "year", "month",
-                         "element", F.posexplode(slots).alias("pos", "raw_value"))
+                         "element", *origin, F.posexplode(slots).alias("pos", "raw_value"))
     first = _month_start(F.col("year"), F.col("month"))
     text = F.trim(F.substring("raw_value", 1, 5) if quality else "raw_value")
     flag = [F.substring("raw_value", 7, 1).alias("quality_flag")] if quality else []
@@ -151,7 +153,7 @@ def parse_daily_obs(raw: DataFrame, elements: Sequence[str] | None = None,
                        & (F.col("pos") < F.dayofmonth(F.last_day(first))))
             .select("station_id", "country_code", "network_code", "year", "month",
                     (F.col("pos") + 1).alias("day"), F.date_add(first, F.col("pos")).alias("date"),
-                    "element", text.try_cast("int").alias("value"), *flag))
+                    "element", text.try_cast("int").alias("value"), *flag, *origin))
 
 
 def malformed_daily_lines(raw: DataFrame, line: str = "line",

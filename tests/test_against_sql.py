@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from frostline.plans import aviation, bags, climate, flights, hourly, records, text
+from frostline.plans import aviation, bags, climate, flights, hourly, neighbours, records, text
 
 from .conftest import bag_of_rows, close_rows, duck_views
 
@@ -56,6 +56,7 @@ CASES = {
     "country_temperature_anomalies": (records.country_temperature_anomalies,
                                       records.COUNTRY_TEMPERATURE_ANOMALIES_SQL),
     "fill_missing_tmax": (records.fill_missing_tmax, records.FILL_MISSING_TMAX_SQL),
+    "temperature_grid": (neighbours.temperature_grid, neighbours.TEMPERATURE_GRID_SQL),
     "ingest_hourly_obs": (hourly.ingest_hourly_obs, hourly.HOURLY_OBS_SQL),
     "load_hourly_archive": (hourly.load_hourly_archive, hourly.LOAD_HOURLY_ARCHIVE_SQL),
     "hourly_daily_temperature_stats": (hourly.hourly_daily_temperature_stats,
