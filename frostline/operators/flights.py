@@ -27,6 +27,41 @@ def _seconds(time: str) -> Column:
             + F.minute(time) * 60 + F.second(time))
 
 
+def check_positions(messages: DataFrame, slack_km: float = 2, max_km_per_hour: float = 1200) -> DataFrame:
+    """Position reports with a known place and time, and the reason to reject each, or NULL.
+
+    invalid: the place is not on earth. conflicting: the aircraft has other places
+    at the same time; all of them go. jump: of what is left, both the previous and
+    the next place are farther than ``slack_km`` and the greatest speed allow.
+    aircraft is upper-cased.
+    """
+    rows = (messages.where("msg_type = '3' AND aircraft IS NOT NULL AND msg_time IS NOT NULL "
+                           "AND latitude IS NOT NULL AND longitude IS NOT NULL")
+            .select("file_name", "line_no", F.upper("aircraft").alias("aircraft"), "msg_time", "latitude", "longitude"))
+    place = F.struct("latitude", "longitude")
+    places = (rows.where(_on_earth()).groupBy("aircraft", "msg_time")
+              .agg(F.min(place).alias("place"), (F.min(place) < F.max(place)).alias("conflicting")))
+    micros = (_seconds("msg_time") * 1000000
+              + (F.expr("extract(SECOND FROM msg_time)") % 1 * 1000000).cast("long")).alias("at")
+    track = places.where("NOT conflicting").select(
+        "aircraft", "msg_time", "place.latitude", "place.longitude", micros).select(
+        "*", (-F.col("at")).alias("back"), F.floor(F.col("at") / 3600000000).alias("hour"),
+        (-F.floor(F.col("at") / 3600000000)).alias("back_hour"))
+    kept = ["latitude", "longitude", "at"]
+    both = previous_row(previous_row(track, ["aircraft"], "hour", ["at"], kept, out="before"),
+                        ["aircraft"], "back_hour", ["back"], kept, out="after")
+
+    def too_far(other: str) -> Column:
+        hours = F.abs(F.col("at") - F.col(f"{other}.at")) / 3600000000
+        return haversine_km(f"{other}.latitude", f"{other}.longitude", "latitude", "longitude") \
+            > slack_km + max_km_per_hour * hours
+
+    reasons = places.where("conflicting").select("aircraft", "msg_time", F.lit("conflicting").alias("found")).union(
+        both.where(too_far("before") & too_far("after")).select("aircraft", "msg_time", F.lit("jump")))
+    return rows.join(reasons, ["aircraft", "msg_time"], "left").select(
+        *rows.columns, F.when(~_on_earth(), "invalid").otherwise(F.col("found")).alias("reason"))
+
+
 def flight_log(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """One record per session of an aircraft with at least one position in the air.
 

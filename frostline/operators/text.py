@@ -18,8 +18,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostline.functions.ordering import previous_row, running_sum
 from frostline.functions.text import code_points, vocabulary_pieces, word_tokens
 
+# Lines per block when a document's lines are processed in order.
+LINE_BLOCK = 1 << 20
+
 # Python's own whitespace split and lower-casing, for the one-pass summary.
 _PUNCT_TABLE = str.maketrans({c: " " for c in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"})
 
@@ -88,6 +92,27 @@ def detect_language(scores: DataFrame) -> DataFrame:
                     (-F.col("_b.neg")).alias("score")))
 
 
+def language_passages(lines: DataFrame, lexicon: DataFrame, min_words: int = 3) -> DataFrame:
+    """Runs of lines in one language, per document.
+
+    A line's language is the one whose word list holds most of its distinct
+    words, at least ``min_words``; lines without one don't interrupt a run.
+    Lines meet their predecessors per block, so a long document is spread.
+    """
+    words_of = F.explode(F.array_distinct(vocabulary_pieces("value"))).alias("word")
+    best = F.min(F.struct((-F.col("score")).alias("neg"), "language"))
+    spoken = (lines.select("path", "line_no", words_of).join(lexicon, "word")
+              .groupBy("path", "line_no", "language").agg(F.count("*").alias("score")).where(F.col("score") >= min_words)
+              .groupBy("path", "line_no").agg(best.alias("best"))
+              .select("path", "line_no", "best.language", F.floor(F.col("line_no") / LINE_BLOCK).alias("block")))
+    after = previous_row(spoken, ["path"], "block", ["line_no"], ["language"])
+    starts = after.withColumn("start", F.when(F.col("previous.language") == F.col("language"), 0).otherwise(1))
+    return (running_sum(starts, ["path"], "block", ["line_no"], "start", out="passage")
+            .groupBy("path", "passage", "language")
+            .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+            .select("path", "first_line", "last_line", "language"))
+
+
 def documents_per_language(detected: DataFrame) -> DataFrame:
     """Documents per detected language ranked by count, then language.
 

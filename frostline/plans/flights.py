@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.functions import sqltext as q
-from frostline.operators import flights
+from frostline.operators import flights, tracks
 from frostline.plans.aviation import FLIGHT_MESSAGES_SQL
 from frostline.plans.hourly import HOURLY_OBS_SQL, HOURLY_STATIONS_SQL
-from frostline.sources.adsb import parse_adsb_messages
+from frostline.session import output_root, shared_dir
+from frostline.sources.adsb import parse_adsb_messages, parse_track_points
 from frostline.sources.hourly import parse_hourly_obs, parse_hourly_stations
-from frostline.sources.tables import read_raw
+from frostline.sources.tables import read_raw, write_table
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,44 @@ def flight_weather(spark: SparkSession, data_dir: str, max_km: float = 100, max_
         parse_hourly_obs(read_raw(spark, data_dir, "hourly_obs_lines")), max_km, max_hours)
 
 
+def clean_aircraft_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One plausible position per aircraft and time.
+
+    Writes the tables ``aircraft_positions`` and ``aircraft_positions_rejected``;
+    the latter holds the rejected reports with their reason.
+    """
+    shared_dir(spark)
+    checked = flights.check_positions(parse_adsb_messages(read_raw(spark, data_dir, "adsb_lines"))).checkpoint()
+    root = output_root(spark, data_dir)
+    write_table(checked.where("reason IS NOT NULL"), f"{root}/aircraft_positions_rejected")
+    clean = checked.where("reason IS NULL").select("aircraft", "msg_time", "latitude", "longitude").distinct()
+    return write_table(clean, f"{root}/aircraft_positions")
+
+
+def track_clusters(spark: SparkSession, data_dir: str, max_km: float = 5, min_aircraft: int = 3) -> DataFrame:
+    """Areas where the tracks of several aircraft bunch together.
+
+    Writes the table ``track_cluster_points``, every busy place with its cluster.
+    """
+    points = parse_track_points(read_raw(spark, data_dir, "track_lines"))
+    busy = write_table(tracks.busy_places(points, max_km, min_aircraft),
+                       f"{output_root(spark, data_dir)}/track_cluster_points")
+    return tracks.cluster_extents(busy)
+
+
+CLEAN_AIRCRAFT_POSITIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT upper(aircraft) AS aircraft, msg_time, latitude, longitude FROM ({FLIGHT_MESSAGES_SQL})
+      WHERE msg_type = '3' AND aircraft IS NOT NULL AND msg_time IS NOT NULL
+        AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+s AS (SELECT aircraft, msg_time, any_value(latitude) AS latitude, any_value(longitude) AS longitude
+      FROM p GROUP BY aircraft, msg_time HAVING count(*) = 1),
+d AS (SELECT *, {q.haversine_km('lag(latitude) OVER w', 'lag(longitude) OVER w', 'latitude', 'longitude')}
+                > 2 + 1200 * epoch_us(msg_time - lag(msg_time) OVER w) / 3600000000 AS far
+      FROM s WINDOW w AS (PARTITION BY aircraft ORDER BY msg_time)),
+j AS (SELECT *, far AND lead(far) OVER (PARTITION BY aircraft ORDER BY msg_time) AS jump FROM d)
+SELECT aircraft, msg_time, latitude, longitude FROM j WHERE jump IS NOT true
+"""
+
 FLIGHT_LOG_SQL = f"""
 WITH t AS (SELECT *, coalesce(in_air AND latitude IS NOT NULL AND longitude IS NOT NULL, false) AS placed,
              msg_time - lag(msg_time) OVER (PARTITION BY aircraft ORDER BY msg_time) > INTERVAL 30 MINUTE AS pause

@@ -67,6 +67,11 @@ def ingest_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lexicon(spark, data_dir)
 
 
+def language_passages(spark: SparkSession, data_dir: str, min_words: int = 3) -> DataFrame:
+    """Passages of one language each in documents that mix languages."""
+    return tx.language_passages(_text_lines(spark, data_dir), _lexicon(spark, data_dir), min_words)
+
+
 def document_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.document_vocabulary(_scan_corpus(_files(spark, data_dir)))
 
@@ -172,6 +177,17 @@ SELECT DISTINCT doc, word FROM (
   FROM corpus_files)
 """
 
+LANGUAGE_PASSAGES_SQL = f"""
+WITH w AS (SELECT DISTINCT path, line_no, unnest(list_filter(
+             regexp_split_to_array(lower(regexp_replace(value, '[[:punct:]]', ' ', 'g')), '[ \\t\\r\\n]+'),
+             lambda w: w <> '' AND NOT regexp_full_match(w, '{q.WS_CLASS}+'))) AS word FROM ({TEXT_LINES_SQL})),
+s AS (SELECT path, line_no, language, count(*) AS n FROM w JOIN ({LEXICON_SQL}) USING (word) GROUP BY ALL),
+b AS (SELECT *, row_number() OVER (PARTITION BY path, line_no ORDER BY n DESC, language) AS k FROM s WHERE n >= 3),
+g AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY line_no)
+             - row_number() OVER (PARTITION BY path, language ORDER BY line_no) AS run FROM b WHERE k = 1)
+SELECT path, min(line_no) AS first_line, max(line_no) AS last_line, language FROM g GROUP BY path, language, run
+"""
+
 LANGUAGE_SCORES_SQL = f"""
 SELECT v.doc, l.language, count(*) AS score
 FROM ({DOCUMENT_VOCABULARY_SQL}) v JOIN ({LEXICON_SQL}) l USING (word)

@@ -77,6 +77,7 @@ CASES = {
     "aircraft_hourly_positions": (aviation.aircraft_hourly_positions,
                                   aviation.AIRCRAFT_HOURLY_POSITIONS_SQL),
     "adsb_quality_report": (aviation.adsb_quality_report, aviation.ADSB_QUALITY_REPORT_SQL),
+    "clean_aircraft_positions": (flights.clean_aircraft_positions, flights.CLEAN_AIRCRAFT_POSITIONS_SQL),
     "flight_log": (flights.flight_log, flights.FLIGHT_LOG_SQL),
     "flight_weather": (flights.flight_weather, flights.FLIGHT_WEATHER_SQL),
     "track_length_km": (aviation.track_length_km, aviation.TRACK_LENGTH_KM_SQL),
@@ -87,6 +88,7 @@ CASES = {
     "ingest_lexicon": (text.ingest_lexicon, text.LEXICON_SQL),
     "document_vocabulary": (text.document_vocabulary, text.DOCUMENT_VOCABULARY_SQL),
     "detect_language": (text.detect_language, text.DETECT_LANGUAGE_SQL),
+    "language_passages": (text.language_passages, text.LANGUAGE_PASSAGES_SQL),
     "documents_per_language": (text.documents_per_language, text.DOCUMENTS_PER_LANGUAGE_SQL),
     "lexicon_candidates": (text.lexicon_candidates, text.LEXICON_CANDIDATES_SQL),
     "word_frequency_by_language": (text.word_frequency_by_language,

@@ -104,3 +104,13 @@ def test_latest_positions_in_any_order(spark, tmp_path, order):
         aircraft.run_latest_positions_stream(spark, landing, checkpoint, out)
     got = {tuple(r) for r in aircraft.read_latest_positions(spark, out).collect()}
     assert got == {("A1", T, 1.0, 1.0), ("a1", T, 9.0, 9.0), ("OLD", T - timedelta(99), 5.0, 5.0)}
+
+
+def test_positions_are_judged_in_steps(spark):
+    """A made-up aircraft moves 10 km a minute, with wrong reports in between."""
+    at = lambda minute, lat, lon, who="A1": message(aircraft=who, lat=lat, lon=lon, time=T + timedelta(minutes=minute))
+    rows = [at(58, 0, 0), at(59, 0, .1, "a1"), at(60, 9, 9), at(61, 0, .3), at(62, 95, 0), at(62, 0, .4), at(63, 5, 5),
+            at(63, 0, .5), at(64, 0, .6), at(65, 20, 20), at(58, 0, 0)]
+    messages = parse_adsb_messages(spark.createDataFrame([("f", i, x) for i, x in enumerate(rows)], LINES))
+    got = {r["line_no"]: r["reason"] for r in operators.check_positions(messages).collect()}
+    assert got == {**dict.fromkeys(range(len(rows))), 2: "jump", 4: "invalid", 6: "conflicting", 7: "conflicting"}
