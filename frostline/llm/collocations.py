@@ -31,6 +31,7 @@ _MAP_BITS = 26  # the bit maps take 8 MB each
 _SPLIT_BITS = 6  # each round divides filters into 64 parts
 _TOGETHER = 64  # and joins those of so many tasks
 _FLUSH = 1 << 20  # phrases a task holds before it passes them on
+_SLICE_BYTES = 2 << 20  # text treated at once
 _CODES = np.arange(256, dtype=np.uint8)
 _CODES[65:91] += 32  # A-Z become a-z
 _CODES[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = 10  # all that ends a piece becomes a line feed
@@ -148,7 +149,7 @@ def _count_phrases(docs: DataFrame, lengths: range, seed: str, words: bytes, pai
                     parts.clear()
 
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=_SLICE_BYTES):
                 number, piece, _, _ = _numbered(part, seed)
                 fits = _marked(word_map, number)
                 joined = fits[:-1] & fits[1:] & (piece[1:] == piece[:-1])
@@ -193,7 +194,7 @@ def _count_words(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame, str
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in text_slices(batch):
+                for part in text_slices(batch, limit=_SLICE_BYTES):
                     number, _, words, text = _numbered(part, seed)
                     _, first, counts = np.unique(number, return_index=True, return_counts=True)
                     yield pa.RecordBatch.from_arrays(
