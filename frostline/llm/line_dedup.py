@@ -76,22 +76,28 @@ def _possible(a: str, b: str, similarity: float) -> Column:
             & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= 2 * edits))
 
 
-def _word_codes(words: str) -> Column:
-    """A string with one character per word, for edit distance in words."""
-    code = lambda w: F.hex(F.pmod(w, F.lit(20480)) + 19968)
-    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
+def _word_codes(words: str, bits: int) -> Column:
+    """A string with one character per word, for edit distance in words.
+
+    The character stands for 20 of the hash's 32 bits, from ``bits`` on.
+    """
+    code = lambda w: F.hex(F.shiftrightunsigned(w, bits).bitwiseAND(0xFFFFF) + 0x10000)
+    return F.decode(F.unhex(F.array_join(F.transform(words, lambda w: F.lpad(code(w), 8, "0")), "")), "UTF-32")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` (a, b) of lines that are similar."""
     pairs = pairs.distinct().checkpoint()
     asked = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    codes = texts.join(asked, "line", "left_semi").select("line", _word_codes("words").alias("codes"))
+    codes = texts.join(asked, "line", "left_semi").select("line", _word_codes("words", 0).alias("codes"),
+                                                           _word_codes("words", 12).alias("others"))
     allowed = _allowed(F.greatest(F.length("x"), F.length("y")), similarity)
-    within = lambda edits: F.call_function("levenshtein", "x", "y", edits) >= 0
-    return (pairs.join(codes.select(F.col("line").alias("a"), F.col("codes").alias("x")), "a")
-            .join(codes.select(F.col("line").alias("b"), F.col("codes").alias("y")), "b")
+    within = lambda edits, x="x", y="y": F.call_function("levenshtein", x, y, edits) >= 0
+    side = lambda line, x: codes.select(F.col("line").alias(line), F.col("codes").alias(x), F.col("others").alias(f"{x}2"))
+    # Different words may share one code, so links must hold in two codings.
+    return (pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
             .where(within(F.least(allowed, F.lit(_FEW_EDITS))) | ((allowed > _FEW_EDITS) & within(allowed)))
+            .where(within(allowed, "x2", "y2"))
             .select("a", "b").checkpoint())
 
 

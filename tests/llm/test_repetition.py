@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from frostline.llm import collocations, exact_dedup, periodic_runs
+from frostline.llm import collocations, exact_dedup, line_dedup, periodic_runs
 from frostline.llm.quotient_filter import add_up, pack, scrambled, unpack, unscrambled
 
 
@@ -136,3 +136,15 @@ def test_copies_match_brute_force_over_two_arrivals(spark, tmp_path, digest):
     assert got == Counter((i, first(ids), len(ids), i == first(ids), hashlib.sha256(text.encode()).hexdigest())
                           for text, ids in groups.items() for i in ids)
     assert exact_dedup.mark_copies(docs.limit(0), exact_dedup.first_copies(spark, state), digest).count() == 0
+
+
+def test_lines_whose_words_share_codes_stay(spark):
+    """Five of 20 words differ, though they agree in the low bits of their hashes."""
+    made = spark.range(400000).select(F.concat(F.lit("w"), "id").alias("word"), F.hash(F.concat(F.lit("w"), "id")).alias("h"))
+    twins = [(r["a"], r["b"]) for r in made.groupBy(F.col("h").bitwiseAND(0xFFFFF)).agg(
+        F.min("word").alias("a"), F.max("word").alias("b")).where("a < b").limit(5).collect()]
+    common = [f"same{i}" for i in range(15)]
+    lines = [" ".join(common + [t[k] for t in twins]) for k in (0, 1)] + [" ".join(common + [t[0] for t in twins[:4]] + ["x"])]
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
+    got = {r["doc_id"]: r["lines_removed"] for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {0: 0, 1: 0, 2: 1}
