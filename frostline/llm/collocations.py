@@ -28,10 +28,10 @@ from frostline.llm.quotient_filter import add_up, pack, scrambled, unpack, unscr
 from frostline.session import run_root, shared_dir
 
 _MAP_BITS = 26  # the bit maps take 8 MB each
-_SPLIT_BITS = 6  # each round divides filters into 64 parts
-_TOGETHER = 64  # and joins those of so many tasks
+_SPLIT_BITS = 8  # each round divides filters into 256 parts
+_TOGETHER = 512  # and joins those of so many tasks
 _FLUSH = 1 << 20  # phrases a task holds before it passes them on
-_SLICE_BYTES = 2 << 20  # text treated at once
+_SLICE_BYTES = 3 << 20  # text treated at once
 _CODES = np.arange(256, dtype=np.uint8)
 _CODES[65:91] += 32  # A-Z become a-z
 _CODES[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = 10  # all that ends a piece becomes a line feed
