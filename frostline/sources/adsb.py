@@ -136,5 +136,5 @@ def parse_track_points(raw: DataFrame, line: str = "line") -> DataFrame:
     return (raw.withColumn("_f", fields)
             .where((F.size("_f") >= 6) & lat.rlike(DOUBLE_PATTERN) & lon.rlike(DOUBLE_PATTERN))
             .select(*keep, F.get(F.col("_f"), 0).alias("aircraft"),
-                    lat.cast("double").alias("latitude"),
-                    lon.cast("double").alias("longitude")))
+                    lat.try_cast("double").alias("latitude"),
+                    lon.try_cast("double").alias("longitude")))

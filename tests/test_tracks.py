@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from frostline.operators import tracks
+from frostline.plans import flights
+from frostline.session import output_root
+from frostline.sources.tables import open_table
 
 
 @pytest.mark.parametrize("max_km,min_aircraft", [(5, 3), (20, 2)])
@@ -38,3 +43,11 @@ def test_clusters_match_all_pairs(spark, max_km, min_aircraft):
     got = tracks.cluster_extents(tracks.busy_places(points, max_km, min_aircraft)).collect()
     assert len(expected) > 1 and sorted(map(tuple, got)) == sorted(expected)
     assert tracks.busy_places(points.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_places_add_up_to_the_clusters(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    rows = flights.track_clusters(spark, data_dir, max_km=500, min_aircraft=2).collect()
+    stored = open_table(spark, f"{output_root(spark, data_dir)}/track_cluster_points")
+    assert rows and stored.agg(F.sum("points")).first()[0] == sum(r["points"] for r in rows)
