@@ -10,6 +10,8 @@ Counts of all contexts outgrow any single machine. The texts are cut into
 blocks, stored once as word numbers; for each context length the blocks send
 their distinct (context, next word) pairs to buckets, which add up counts over
 all blocks, test the contexts, and send the totals back to the blocks asking.
+From length to length a block carries only the tokens whose contexts may still
+grow, and adds what each length changes to the scores of its documents.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ BLOCK_BYTES = 5 << 20
 BUCKET_CHARS = 10 << 20
 DISCOUNT = 0.75  # taken from each count and given to the shorter context
 EVIDENCE = 1.0  # nats by which a kept context improves on its parent
-SPREAD_COUNT = 1 << 16  # contexts this frequent are dealt over all buckets
+SPREAD_COUNT = 1 << 16  # contexts this frequent are dealt over all buckets,
+SPREAD_SHARE = 1 << 20  # if they also hold one in so many training tokens
 _OPEN = np.uint32(1 << 31)  # marks contexts that may have longer ones worth keeping
 _END = np.uint64(1)
 _NO_ID = np.iinfo(np.int64).min
@@ -69,15 +72,11 @@ def _load(folder: str, block: str) -> dict[str, np.ndarray]:
 class _Requests:
     """A block's distinct (context, next word) pairs of one context length.
 
-    ``wanted`` marks the tokens taking part; ``where`` gives each of them its
-    pair. Pairs are ordered by bucket, then context."""
+    ``where`` gives each token its pair. Pairs are ordered by bucket, then context."""
 
-    def __init__(self, context: np.ndarray, word: np.ndarray, wanted: np.ndarray, spread: np.ndarray,
-                 buckets: int) -> None:
-        self.wanted = np.flatnonzero(wanted)
-        context, word = context[self.wanted], word[self.wanted]
+    def __init__(self, context: np.ndarray, word: np.ndarray, spread: np.ndarray, buckets: int) -> None:
         # Frequent contexts are dealt out by next word, others stay together.
-        deal = np.where(spread[self.wanted], mix64(context + word), mix64(context)) % np.uint64(buckets)
+        deal = np.where(spread, mix64(context + word), mix64(context)) % np.uint64(buckets)
         order = np.lexsort((word, context, deal))
         context, word, deal = context[order], word[order], deal[order].astype(np.int64)
         new = np.ones(len(order), dtype=bool)
@@ -90,9 +89,9 @@ class _Requests:
 
     def rows(self, block: str, level: int, train: np.ndarray, parent: np.ndarray,
              spread: np.ndarray) -> Iterator[pa.RecordBatch]:
-        counts = np.bincount(self.where, train[self.wanted], minlength=len(self.first)).astype("<u4")
-        logs = np.log(parent[self.wanted][self.first]).astype("<f2")
-        wide = spread[self.wanted][self.first]
+        counts = np.bincount(self.where, train, minlength=len(self.first)).astype("<u4")
+        logs = np.log(parent[self.first]).astype("<f4")
+        wide = spread[self.first]
         for b, (a, z) in enumerate(zip(self.cuts[:-1], self.cuts[1:])):
             if z > a:
                 new = np.ones(z - a, dtype=bool)
@@ -135,14 +134,14 @@ def _parts(context: np.ndarray, total: np.ndarray, parents: np.ndarray) -> list[
     starts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])) if len(context) else []
     return [{"context": int(context[a:a + 1].view(np.int64)[0]), "size": int(total[a:z].sum()),
              "followers": int((total[a:z] > 0).sum()), "counts": total[a:z].astype("<u4").tobytes(),
-             "parents": parents[a:z].astype("<f2").tobytes()}
+             "parents": parents[a:z].astype("<f4").tobytes()}
             for a, z in zip(starts, [*starts[1:], len(context)])]
 
 
 def _judge_frequent(answer: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Contexts dealt over all buckets, in order, their followers or 0 if dropped, and sizes.
 
-    Each stands for SPREAD_COUNT tokens or more, so there are few."""
+    Each holds one in SPREAD_SHARE training tokens or more, so their number is bounded."""
     parts = answer.select(F.inline("frequent"))
     whole = parts.groupBy("context").agg(F.sum("size").alias("whole_size"),
                                          F.sum("followers").alias("whole_followers"))
@@ -150,7 +149,7 @@ def _judge_frequent(answer: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarr
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums = [float(_gains(np.frombuffer(r["counts"], "<u4").astype(np.float64),
-                                 np.exp(np.frombuffer(r["parents"], "<f2").astype(np.float64)),
+                                 np.exp(np.frombuffer(r["parents"], "<f4").astype(np.float64)),
                                  r["whole_size"], r["whole_followers"]).sum()) for r in batch.to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("context"), batch.column("whole_followers"), batch.column("whole_size"),
@@ -172,7 +171,7 @@ def _answer(key, table):
     context = np.concatenate([np.repeat(np.frombuffer(r["contexts"], "<u8"), n) for r, n in zip(rows, lengths)])
     word = np.concatenate([np.frombuffer(r["words"], "<u4" if r["level"] else "<u8") for r in rows])
     counts = np.concatenate([np.frombuffer(r["counts"], "<u4") for r in rows])
-    parents = np.concatenate([np.frombuffer(r["parents"], "<f2") for r in rows]).astype(np.float64)
+    parents = np.concatenate([np.frombuffer(r["parents"], "<f4") for r in rows]).astype(np.float64)
     wide = np.concatenate([np.repeat(np.frombuffer(r["wide"], bool), n) for r, n in zip(rows, lengths)])
     _, first, pair = np.unique(mix64(context) + mix64(word.astype(np.uint64) * _ROLL),
                                return_index=True, return_inverse=True)
@@ -185,7 +184,7 @@ def _answer(key, table):
     gain = np.bincount(own, _gains(total, parent, size[own], followers[own]), minlength=len(size))
     longer = (np.maximum(total - DISCOUNT, 0) + DISCOUNT * followers[own] * parent) / np.maximum(size[own], 1)
     p = np.where(gain[own] > EVIDENCE, longer, parent)
-    # Half precision of the parents calls for some slack.
+    # Rounding of the parents calls for some slack.
     may_grow = np.bincount(own, _room(total, p, size[own]), minlength=len(size)) > 0.9 * EVIDENCE
     kept = np.where(wide, 0, np.where(gain > EVIDENCE, followers, 0)[node]).astype("<u4")
     reply = kept | np.where(wide | may_grow[node], _OPEN, np.uint32(0))
@@ -207,58 +206,67 @@ def _answer(key, table):
 
 
 class _Block:
-    """A block's tokens with the probabilities its replies allow so far."""
-
-    def __init__(self, data: dict[str, np.ndarray], buckets: int, spread_count: int) -> None:
-        self.bounds, self.doc_id, self.buckets = data["bounds"], data["doc_id"], buckets
-        self.spread_count = spread_count
-        self.word = data["words"][data["index"]]
-        self.train = np.repeat(~data["held_out"], np.diff(self.bounds)).astype(np.float64)
-        self.place = np.arange(len(self.word)) - np.repeat(self.bounds[:-1], np.diff(self.bounds))
-        self.context = np.zeros(len(self.word), dtype=np.uint64)
-        self.wanted = np.ones(len(self.word), dtype=bool)
-        self.spread = np.ones(len(self.word), dtype=bool)
-        self.p = np.ones(len(self.word))
-
-    def requests(self) -> _Requests:
-        return _Requests(self.context, self.word, self.wanted, self.spread, self.buckets)
+    """A block's documents with their scores so far, and its open tokens: those
+    whose contexts may still grow. ``at`` gives their places in the block."""
+
+    def __init__(self, text: dict[str, np.ndarray], state: dict[str, np.ndarray] | None, buckets: int,
+                 spread_count: int) -> None:
+        self.bounds, self.doc_id, self.held_out = text["bounds"], text["doc_id"], text["held_out"]
+        self.word = text["words"][text["index"]]
+        self.buckets, self.spread_count = buckets, spread_count
+        tokens = len(self.word)
+        # ``most``: how often the context occurred at most
+        self.state = state or {"at": np.arange(tokens), "context": np.zeros(tokens, dtype=np.uint64),
+                               "p": np.ones(tokens), "most": np.zeros(tokens), "spread": np.ones(tokens, dtype=bool)}
+
+    def _requests(self) -> _Requests:
+        return _Requests(self.state["context"], self.word[self.state["at"]], self.state["spread"], self.buckets)
+
+    def _doc(self) -> np.ndarray:
+        return np.searchsorted(self.bounds, self.state["at"], side="right") - 1
+
+    def rows(self, block: str, level: int) -> Iterator[pa.RecordBatch]:
+        """Requests for the counts of all open tokens."""
+        return self._requests().rows(block, level, (~self.held_out[self._doc()]).astype(np.float64),
+                                     self.state["p"], self.state["spread"])
 
     def advance(self, level: int, replies: list[dict], tokens: int, words: int,
                 frequent: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
         """Take in the replies of ``level`` and prepare the next one."""
-        asked = self.requests()
         replies = sorted(replies, key=lambda r: r["bucket"])
-        counts, kept, sizes = (np.frombuffer(b"".join(r[c] for r in replies), "<u4")
-                               for c in ("counts", "followers", "sizes"))
-        count = np.zeros(len(self.word))
-        count[asked.wanted] = counts[asked.where]
+        where = self._requests().where
+        count, kept, size = (np.frombuffer(b"".join(r[c] for r in replies), "<u4")[where]
+                             for c in ("counts", "followers", "sizes"))
+        at, context, old, most, spread = (self.state[c] for c in ("at", "context", "p", "most", "spread"))
+        doc = self._doc()
+        per_doc = lambda x: np.bincount(doc, x, minlength=len(self.doc_id))
         if level == 0:
-            self.known = self.most = count
-            self.p = (count + 1) / (tokens + words + 1)
-            self.base = self.p
+            p = (count + 1.0) / (tokens + words + 1)
+            base = per_doc(np.log10(p))
+            sums = {"known": per_doc(count > 0), "base": base, "score": base}
+            may_grow = np.ones(len(at), dtype=bool)
         else:
-            followers = np.zeros(len(self.word), dtype="<u4")
-            followers[asked.wanted] = kept[asked.where] & ~_OPEN
-            size = np.ones(len(self.word))
-            size[asked.wanted] = np.maximum(sizes[asked.where], 1)
-            spread = np.flatnonzero(self.wanted & self.spread)
-            if len(spread):
-                at = np.searchsorted(frequent[0], self.context[spread])
-                followers[spread], size[spread] = frequent[1][at], np.maximum(frequent[2][at], 1)
-            longer = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * followers * self.p) / size
-            self.p = np.where(followers > 0, longer, self.p)
-            self.most = np.where(self.wanted, count, np.minimum(self.most, self.size))
-        may_grow = np.zeros(len(self.word), dtype=bool)
-        may_grow[asked.wanted] = (kept[asked.where] & _OPEN) > 0 if level else True
+            followers, size = kept & ~_OPEN, np.maximum(size, 1).astype(np.float64)
+            shared = np.flatnonzero(spread)
+            if len(shared):
+                found = np.searchsorted(frequent[0], context[shared])
+                followers[shared], size[shared] = frequent[1][found], np.maximum(frequent[2][found], 1)
+            longer = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * followers * old) / size
+            p = np.where(followers > 0, longer, old)
+            sums = {c: self.state[c] for c in ("known", "base")}
+            sums["score"] = self.state["score"] + per_doc(np.log10(p / old))
+            may_grow = (kept & _OPEN) > 0
         # The next context is this one with the word before it in front. It
-        # occurred at most as often as the last token's n-gram of this level.
-        before = np.concatenate([[0], np.arange(len(self.word) - 1)])
-        inside = self.place > level
-        self.size = np.where(inside, self.most[before], 0)
-        chain = mix64(self.context[before] * _ROLL + self.word[before] + np.uint64(level))
-        self.context = np.where(inside, chain, np.uint64(0))
-        self.wanted = may_grow & (self.size >= 2)
-        self.spread = self.size >= self.spread_count
+        # occurred as often as the n-gram of this level that ends before the
+        # token, or at most as often as the longest such n-gram still counted.
+        follows = np.flatnonzero(at[1:] == at[:-1] + 1) + 1
+        most = most.copy()
+        most[follows] = count[follows - 1]
+        left = np.flatnonzero(may_grow & (at - self.bounds[doc] > level) & (most >= 2))
+        at, most = at[left], most[left]
+        self.state = sums | {
+            "at": at, "context": mix64(context[left] * _ROLL + self.word[at - level - 1] + np.uint64(level)),
+            "p": p[left], "most": most, "spread": most >= max(self.spread_count, tokens // SPREAD_SHARE)}
 
 
 def score_documents(docs: DataFrame, held_out: Column, longest_context: int | None = None,
@@ -299,52 +307,60 @@ def score_documents(docs: DataFrame, held_out: Column, longest_context: int | No
                 name = f"{TaskContext.get().partitionId()}-{number}"
                 number += 1
                 _save(folder, name, **data)
-                block = _Block(data, buckets, spread_count)
-                yield from block.requests().rows(name, 0, block.train, block.p, block.spread)
+                yield from _Block(data, None, buckets, spread_count).rows(name, 0)
 
-    def restore(rows: list[dict], sizes: list[tuple[int, int]], level: int) -> _Block:
-        block = _Block(_load(folder, rows[0]["block"]), buckets, spread_count)
-        for k in range(level + 1):
-            block.advance(k, [r for r in rows if r["level"] == k], *sizes[0], frequent[k])
-        return block
+    def restore(name: str, level: int) -> _Block:
+        """A block after ``level``, or before all levels for -1."""
+        state = _load(folder, f"{name}-after-{level}") if level >= 0 else None
+        return _Block(_load(folder, name), state, buckets, spread_count)
 
-    def ask(level: int, sizes: list[tuple[int, int]]):
+    def ask(level: int, tokens: int, words: int, common: tuple[np.ndarray, np.ndarray, np.ndarray]):
         def request(key, table):
-            rows = table.to_pylist()
-            block = restore(rows, sizes, level - 1)
-            out = list(block.requests().rows(rows[0]["block"], level, block.train, block.p, block.spread))
+            name = key[0].as_py()
+            block = restore(name, level - 2)
+            block.advance(level - 1, table.to_pylist(), tokens, words, common)
+            _save(folder, f"{name}-after-{level - 1}", **block.state)
+            out = list(block.rows(name, level))
             return pa.Table.from_batches(out, schema=empty) if out else empty.empty_table()
         return request
 
     empty = pa.schema([("bucket", pa.int64()), ("block", pa.string()), ("level", pa.int64()),
                        *[(c, pa.binary()) for c in ("contexts", "lengths", "words", "counts", "parents", "wide")]])
     asked = docs.mapInArrow(start, _REQUEST)
-    replies, sizes, frequent = None, [], []
+    paths = []
     for level in count():
-        path = f"{folder}/replies-{level}"
-        asked.groupBy("bucket").applyInArrow(_answer, _REPLY).write.parquet(path)
-        answer = spark.read.schema(_REPLY).parquet(path)
+        paths.append(f"{folder}/replies-{level}")
+        asked.groupBy("bucket").applyInArrow(_answer, _REPLY).write.parquet(paths[-1])
+        answer = spark.read.schema(_REPLY).parquet(paths[-1])
         row = answer.agg(F.sum("total"), F.sum("distinct"), F.sum("kept")).first()
-        sizes.append((row[0] or 0, row[1] or 0))
-        frequent.append(_judge_frequent(answer))
-        answer = answer.drop("frequent")
-        replies = answer if replies is None else replies.union(answer)
-        if level == longest_context or (level and not row[2] and not frequent[-1][1].any()):
+        if level == 0:
+            tokens, words = row[0] or 0, row[1] or 0
+        common = _judge_frequent(answer)
+        if level == longest_context or (level and not row[2] and not common[1].any()):
             break
-        asked = replies.groupBy("block").applyInArrow(ask(level + 1, sizes), _REQUEST)
+        asked = answer.drop("frequent").groupBy("block").applyInArrow(ask(level + 1, tokens, words, common), _REQUEST)
 
     def finish(key, table):
-        block = restore(table.to_pylist(), sizes, level)
-        total = lambda x: np.add.reduceat(x, block.bounds[:-1])
-        ids = block.doc_id
+        rows, name = table.to_pylist(), key[0].as_py()
+        reached = max(r["level"] for r in rows)
+        if reached == level:
+            block = restore(name, level - 1)
+            block.advance(level, [r for r in rows if r["level"] == level], tokens, words, common)
+        else:
+            block = restore(name, reached)
+        ids, state = block.doc_id, block.state
         return pa.table({"doc_id": pa.array(ids, mask=ids == _NO_ID),
-                         "held_out": pa.array(total(block.train) == 0),
+                         "held_out": pa.array(block.held_out),
                          "n_tokens": pa.array(np.diff(block.bounds)),
-                         "n_known": pa.array(total((block.known > 0).astype(np.int64))),
-                         "train_tokens": pa.array(np.full(len(ids), sizes[0][0])),
-                         "base_score": pa.array(total(np.log10(block.base))),
-                         "score": pa.array(total(np.log10(block.p)))})
-
+                         "n_known": pa.array(state["known"].astype(np.int64)),
+                         "train_tokens": pa.array(np.full(len(ids), tokens)),
+                         "base_score": pa.array(state["base"]),
+                         "score": pa.array(state["score"])})
+
+    # Only the last level's replies are still to be taken in.
+    last = lambda c: F.when(F.col("level") == level, F.col(c)).alias(c)
+    replies = spark.read.schema(_REPLY).parquet(*paths).select(
+        "block", "level", "bucket", *map(last, ("counts", "followers", "sizes")))
     return replies.groupBy("block").applyInArrow(
         finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                 "base_score double, score double")
