@@ -22,6 +22,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ _FREQUENT = pa.list_(pa.struct([("context", pa.int64()), ("size", pa.int64()), (
 def _save(folder: str, block: str, **arrays: np.ndarray) -> None:
     """Store a block. A task that runs again stores the same content."""
     files, root = locate(folder)
-    files.create_dir(root, recursive=True)
+    files.create_dir(f"{root}/{block}".rsplit("/", 1)[0], recursive=True)
     buffer = io.BytesIO()
     np.savez(buffer, **arrays)
     own = f"{root}/{block}.{TaskContext.get().taskAttemptId()}"
@@ -69,6 +70,24 @@ def _load(folder: str, block: str) -> dict[str, np.ndarray]:
         return dict(np.load(io.BytesIO(pa.decompress(data.read(), length, codec="zstd", asbytes=True))))
 
 
+def _latest(folder: str, block: str) -> int:
+    """The last level after which a block's state was stored, or -1."""
+    files, root = locate(folder)
+    found = files.get_file_info(FileSelector(f"{root}/{block}"))
+    return max([int(f.base_name) for f in found if f.base_name.isdigit()], default=-1)
+
+
+def _forget(folder: str, name: str) -> None:
+    """Remove a state or folder that this run stored and no longer needs."""
+    files, root = locate(folder)
+    for path in (f"{root}/{name}", f"{root}/{name}.size"):
+        kind = files.get_file_info(path).type
+        if kind == FileType.Directory:
+            files.delete_dir(path)
+        elif kind == FileType.File:
+            files.delete_file(path)
+
+
 class _Requests:
     """A block's distinct (context, next word) pairs of one context length.
 
@@ -209,26 +228,52 @@ class _Block:
     """A block's documents with their scores so far, and its open tokens: those
     whose contexts may still grow. ``at`` gives their places in the block."""
 
-    def __init__(self, text: dict[str, np.ndarray], state: dict[str, np.ndarray] | None, buckets: int,
-                 spread_count: int) -> None:
+    def __init__(self, text: dict[str, np.ndarray], buckets: int, spread_count: int) -> None:
         self.bounds, self.doc_id, self.held_out = text["bounds"], text["doc_id"], text["held_out"]
-        self.word = text["words"][text["index"]]
+        self.index = text["index"]
+        self.word = text["words"][self.index]
         self.buckets, self.spread_count = buckets, spread_count
-        tokens = len(self.word)
-        # ``most``: how often the context occurred at most
-        self.state = state or {"at": np.arange(tokens), "context": np.zeros(tokens, dtype=np.uint64),
-                               "p": np.ones(tokens), "most": np.zeros(tokens), "spread": np.ones(tokens, dtype=bool)}
+        self.at = np.arange(len(self.word))
+        self.context = np.zeros(len(self.word), dtype=np.uint64)
+        self.p = np.ones(len(self.word))
+        self.spread = np.ones(len(self.word), dtype=bool)
+        self.most = np.zeros(len(self.word))  # how often the context occurred at most
+
+    def stored(self) -> dict[str, np.ndarray]:
+        """What ``resume`` needs. After level 0 the frequencies of the block's words do."""
+        if self.level == 0:
+            return {"frequency": self.frequency}
+        return {"gaps": np.diff(self.at, prepend=0).astype("<u4"), "p": self.p.astype("<f4"),
+                "most": self.most.astype("<u4"), **self.sums}
+
+    def resume(self, level: int, state: dict[str, np.ndarray], tokens: int, words: int) -> None:
+        if level == 0:
+            return self._begin(state["frequency"], tokens, words)
+        self.level, self.at = level, np.cumsum(state["gaps"], dtype=np.int64)
+        self.p, self.most = state["p"].astype(np.float64), state["most"].astype(np.float64)
+        self.sums = {c: state[c] for c in ("known", "base", "score")}
+        self.context = np.zeros(len(self.at), dtype=np.uint64)
+        for k in range(level + 1):
+            self.context = self._longer(self.context, k)
+        self.spread = self.most >= self._spread_from(tokens)
+
+    def _longer(self, context: np.ndarray, level: int) -> np.ndarray:
+        """Contexts of ``level`` words with the word before them in front."""
+        return mix64(context * _ROLL + self.word[self.at - level - 1] + np.uint64(level))
+
+    def _spread_from(self, tokens: int) -> int:
+        return max(self.spread_count, tokens // SPREAD_SHARE)
 
     def _requests(self) -> _Requests:
-        return _Requests(self.state["context"], self.word[self.state["at"]], self.state["spread"], self.buckets)
+        return _Requests(self.context, self.word[self.at], self.spread, self.buckets)
 
     def _doc(self) -> np.ndarray:
-        return np.searchsorted(self.bounds, self.state["at"], side="right") - 1
+        return np.searchsorted(self.bounds, self.at, side="right") - 1
 
     def rows(self, block: str, level: int) -> Iterator[pa.RecordBatch]:
         """Requests for the counts of all open tokens."""
         return self._requests().rows(block, level, (~self.held_out[self._doc()]).astype(np.float64),
-                                     self.state["p"], self.state["spread"])
+                                     self.p, self.spread)
 
     def advance(self, level: int, replies: list[dict], tokens: int, words: int,
                 frequent: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
@@ -237,36 +282,43 @@ class _Block:
         where = self._requests().where
         count, kept, size = (np.frombuffer(b"".join(r[c] for r in replies), "<u4")[where]
                              for c in ("counts", "followers", "sizes"))
-        at, context, old, most, spread = (self.state[c] for c in ("at", "context", "p", "most", "spread"))
-        doc = self._doc()
-        per_doc = lambda x: np.bincount(doc, x, minlength=len(self.doc_id))
         if level == 0:
-            p = (count + 1.0) / (tokens + words + 1)
-            base = per_doc(np.log10(p))
-            sums = {"known": per_doc(count > 0), "base": base, "score": base}
-            may_grow = np.ones(len(at), dtype=bool)
-        else:
-            followers, size = kept & ~_OPEN, np.maximum(size, 1).astype(np.float64)
-            shared = np.flatnonzero(spread)
-            if len(shared):
-                found = np.searchsorted(frequent[0], context[shared])
-                followers[shared], size[shared] = frequent[1][found], np.maximum(frequent[2][found], 1)
-            longer = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * followers * old) / size
-            p = np.where(followers > 0, longer, old)
-            sums = {c: self.state[c] for c in ("known", "base")}
-            sums["score"] = self.state["score"] + per_doc(np.log10(p / old))
-            may_grow = (kept & _OPEN) > 0
-        # The next context is this one with the word before it in front. It
-        # occurred as often as the n-gram of this level that ends before the
-        # token, or at most as often as the longest such n-gram still counted.
-        follows = np.flatnonzero(at[1:] == at[:-1] + 1) + 1
-        most = most.copy()
-        most[follows] = count[follows - 1]
-        left = np.flatnonzero(may_grow & (at - self.bounds[doc] > level) & (most >= 2))
-        at, most = at[left], most[left]
-        self.state = sums | {
-            "at": at, "context": mix64(context[left] * _ROLL + self.word[at - level - 1] + np.uint64(level)),
-            "p": p[left], "most": most, "spread": most >= max(self.spread_count, tokens // SPREAD_SHARE)}
+            frequency = np.zeros(int(self.index.max()) + 1, dtype="<u4")
+            frequency[self.index] = count
+            return self._begin(frequency, tokens, words)
+        followers, size = kept & ~_OPEN, np.maximum(size, 1).astype(np.float64)
+        shared = np.flatnonzero(self.spread)
+        if len(shared):
+            found = np.searchsorted(frequent[0], self.context[shared])
+            followers[shared], size[shared] = frequent[1][found], np.maximum(frequent[2][found], 1)
+        longer = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * followers * self.p) / size
+        p = np.where(followers > 0, longer, self.p)
+        self.sums["score"] = self.sums["score"] + np.bincount(
+            self._doc(), np.log10(p / self.p), minlength=len(self.doc_id))
+        self.p = p
+        self._narrow(level, count, (kept & _OPEN) > 0, tokens)
+
+    def _begin(self, frequency: np.ndarray, tokens: int, words: int) -> None:
+        """Start from word frequencies alone."""
+        self.frequency = frequency
+        count = frequency[self.index].astype(np.float64)
+        self.p = (count + 1) / (tokens + words + 1)
+        base = np.add.reduceat(np.log10(self.p), self.bounds[:-1])
+        self.sums = {"known": np.add.reduceat((count > 0).astype(np.int64), self.bounds[:-1]),
+                     "base": base, "score": base}
+        self._narrow(0, count, np.ones(len(count), dtype=bool), tokens)
+
+    def _narrow(self, level: int, count: np.ndarray, may_grow: np.ndarray, tokens: int) -> None:
+        """Keep the tokens whose next longer context may matter.
+
+        That context occurred as often as the n-gram of this level that ends
+        before the token, or at most as often as the longest one counted."""
+        follows = np.flatnonzero(self.at[1:] == self.at[:-1] + 1) + 1
+        self.most[follows] = count[follows - 1]
+        left = np.flatnonzero(may_grow & (self.at - self.bounds[self._doc()] > level) & (self.most >= 2))
+        self.level, self.at, self.p, self.most = level, self.at[left], self.p[left], self.most[left]
+        self.context = self._longer(self.context[left], level)
+        self.spread = self.most >= self._spread_from(tokens)
 
 
 def score_documents(docs: DataFrame, held_out: Column, longest_context: int | None = None,
@@ -306,20 +358,23 @@ def score_documents(docs: DataFrame, held_out: Column, longest_context: int | No
                         "held_out": part.column("held_out").to_numpy(zero_copy_only=False)}
                 name = f"{TaskContext.get().partitionId()}-{number}"
                 number += 1
-                _save(folder, name, **data)
-                yield from _Block(data, None, buckets, spread_count).rows(name, 0)
+                _save(folder, f"{name}/text", **data)
+                yield from _Block(data, buckets, spread_count).rows(name, 0)
 
-    def restore(name: str, level: int) -> _Block:
+    def restore(name: str, level: int, tokens: int, words: int) -> _Block:
         """A block after ``level``, or before all levels for -1."""
-        state = _load(folder, f"{name}-after-{level}") if level >= 0 else None
-        return _Block(_load(folder, name), state, buckets, spread_count)
+        block = _Block(_load(folder, f"{name}/text"), buckets, spread_count)
+        if level >= 0:
+            block.resume(level, _load(folder, f"{name}/{level}"), tokens, words)
+        return block
 
     def ask(level: int, tokens: int, words: int, common: tuple[np.ndarray, np.ndarray, np.ndarray]):
         def request(key, table):
             name = key[0].as_py()
-            block = restore(name, level - 2)
+            block = restore(name, level - 2, tokens, words)
             block.advance(level - 1, table.to_pylist(), tokens, words, common)
-            _save(folder, f"{name}-after-{level - 1}", **block.state)
+            _save(folder, f"{name}/{level - 1}", **block.stored())
+            _forget(folder, f"{name}/{level - 3}")  # served the level before, which is complete
             out = list(block.rows(name, level))
             return pa.Table.from_batches(out, schema=empty) if out else empty.empty_table()
         return request
@@ -327,40 +382,38 @@ def score_documents(docs: DataFrame, held_out: Column, longest_context: int | No
     empty = pa.schema([("bucket", pa.int64()), ("block", pa.string()), ("level", pa.int64()),
                        *[(c, pa.binary()) for c in ("contexts", "lengths", "words", "counts", "parents", "wide")]])
     asked = docs.mapInArrow(start, _REQUEST)
-    paths = []
     for level in count():
-        paths.append(f"{folder}/replies-{level}")
-        asked.groupBy("bucket").applyInArrow(_answer, _REPLY).write.parquet(paths[-1])
-        answer = spark.read.schema(_REPLY).parquet(paths[-1])
+        path = f"{folder}/replies-{level}"
+        asked.groupBy("bucket").applyInArrow(_answer, _REPLY).write.parquet(path)
+        if level > 1:
+            _forget(folder, f"replies-{level - 1}")  # the first ones name all blocks and stay
+        answer = spark.read.schema(_REPLY).parquet(path)
         row = answer.agg(F.sum("total"), F.sum("distinct"), F.sum("kept")).first()
         if level == 0:
-            tokens, words = row[0] or 0, row[1] or 0
+            tokens, words, blocks = row[0] or 0, row[1] or 0, answer
         common = _judge_frequent(answer)
         if level == longest_context or (level and not row[2] and not common[1].any()):
             break
         asked = answer.drop("frequent").groupBy("block").applyInArrow(ask(level + 1, tokens, words, common), _REQUEST)
 
     def finish(key, table):
-        rows, name = table.to_pylist(), key[0].as_py()
-        reached = max(r["level"] for r in rows)
-        if reached == level:
-            block = restore(name, level - 1)
-            block.advance(level, [r for r in rows if r["level"] == level], tokens, words, common)
-        else:
-            block = restore(name, reached)
-        ids, state = block.doc_id, block.state
+        rows, name = [r for r in table.to_pylist() if r["level"] == level], key[0].as_py()
+        block = restore(name, level - 1 if rows else _latest(folder, name), tokens, words)
+        if rows:
+            block.advance(level, rows, tokens, words, common)
+        ids, sums = block.doc_id, block.sums
         return pa.table({"doc_id": pa.array(ids, mask=ids == _NO_ID),
                          "held_out": pa.array(block.held_out),
                          "n_tokens": pa.array(np.diff(block.bounds)),
-                         "n_known": pa.array(state["known"].astype(np.int64)),
+                         "n_known": pa.array(sums["known"]),
                          "train_tokens": pa.array(np.full(len(ids), tokens)),
-                         "base_score": pa.array(state["base"]),
-                         "score": pa.array(state["score"])})
+                         "base_score": pa.array(sums["base"]),
+                         "score": pa.array(sums["score"])})
 
-    # Only the last level's replies are still to be taken in.
-    last = lambda c: F.when(F.col("level") == level, F.col(c)).alias(c)
-    replies = spark.read.schema(_REPLY).parquet(*paths).select(
-        "block", "level", "bucket", *map(last, ("counts", "followers", "sizes")))
+    names = blocks.select("block").distinct()
+    replies = answer.select("block", "level", "bucket", "counts", "followers", "sizes")
+    if level:
+        replies = replies.unionByName(names.withColumn("level", F.lit(-1).cast("long")), allowMissingColumns=True)
     return replies.groupBy("block").applyInArrow(
         finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                 "base_score double, score double")
