@@ -246,10 +246,10 @@ class _Block:
         return {"gaps": np.diff(self.at, prepend=0).astype("<u4"), "p": self.p.astype("<f4"),
                 "most": self.most.astype("<u4"), **self.sums}
 
-    def resume(self, level: int, state: dict[str, np.ndarray], tokens: int, words: int) -> None:
+    def resume(self, level: int, frequency: np.ndarray, state: dict[str, np.ndarray], tokens: int, words: int) -> None:
         if level == 0:
-            return self._begin(state["frequency"], tokens, words)
-        self.level, self.at = level, np.cumsum(state["gaps"], dtype=np.int64)
+            return self._begin(frequency, tokens, words)
+        self.frequency, self.level, self.at = frequency, level, np.cumsum(state["gaps"], dtype=np.int64)
         self.p, self.most = state["p"].astype(np.float64), state["most"].astype(np.float64)
         self.sums = {c: state[c] for c in ("known", "base", "score")}
         self.context = np.zeros(len(self.at), dtype=np.uint64)
@@ -312,10 +312,13 @@ class _Block:
         """Keep the tokens whose next longer context may matter.
 
         That context occurred as often as the n-gram of this level that ends
-        before the token, or at most as often as the longest one counted."""
+        before the token. If that wasn't counted, the longest one that was and
+        the context's first word give a bound."""
         follows = np.flatnonzero(self.at[1:] == self.at[:-1] + 1) + 1
         self.most[follows] = count[follows - 1]
-        left = np.flatnonzero(may_grow & (self.at - self.bounds[self._doc()] > level) & (self.most >= 2))
+        inside = np.flatnonzero(may_grow & (self.at - self.bounds[self._doc()] > level))
+        self.most[inside] = np.minimum(self.most[inside], self.frequency[self.index[self.at[inside] - level - 1]])
+        left = inside[self.most[inside] >= 2]
         self.level, self.at, self.p, self.most = level, self.at[left], self.p[left], self.most[left]
         self.context = self._longer(self.context[left], level)
         self.spread = self.most >= self._spread_from(tokens)
@@ -365,7 +368,8 @@ def score_documents(docs: DataFrame, held_out: Column, longest_context: int | No
         """A block after ``level``, or before all levels for -1."""
         block = _Block(_load(folder, f"{name}/text"), buckets, spread_count)
         if level >= 0:
-            block.resume(level, _load(folder, f"{name}/{level}"), tokens, words)
+            block.resume(level, _load(folder, f"{name}/0")["frequency"],
+                         _load(folder, f"{name}/{level}") if level else {}, tokens, words)
         return block
 
     def ask(level: int, tokens: int, words: int, common: tuple[np.ndarray, np.ndarray, np.ndarray]):
@@ -374,7 +378,8 @@ def score_documents(docs: DataFrame, held_out: Column, longest_context: int | No
             block = restore(name, level - 2, tokens, words)
             block.advance(level - 1, table.to_pylist(), tokens, words, common)
             _save(folder, f"{name}/{level - 1}", **block.stored())
-            _forget(folder, f"{name}/{level - 3}")  # served the level before, which is complete
+            if level > 3:
+                _forget(folder, f"{name}/{level - 3}")  # served the level before, which is complete
             out = list(block.rows(name, level))
             return pa.Table.from_batches(out, schema=empty) if out else empty.empty_table()
         return request
