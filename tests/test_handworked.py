@@ -56,3 +56,34 @@ def test_station_by_name_takes_wildcards_literally(spark):
     df = spark.createDataFrame(rows, "station_id string, name string").withColumns(place)
     got = stations.station_by_name(df, "ST. JOHN'S_5%")
     assert [r["station_id"] for r in got.collect()] == ["A"]
+
+
+def test_stations_in_country_are_numbered_by_name(spark):
+    rows = [("G2", "B", "GM"), ("G1", "B", "GM"), ("G3", None, "GM"), ("G4", "A", "GM"), ("F1", "A", "FR"), ("X", "A", None)]
+    place = {c: F.lit(1.0) for c in ("latitude", "longitude", "elevation")}
+    df = spark.createDataFrame(rows, "station_id string, name string, country_code string").withColumns(place)
+    got = {r["station_id"]: r["position"] for r in stations.stations_in_country(df, "GM").collect()}
+    assert [s for s, _ in sorted(got.items(), key=lambda item: item[1])] == ["G4", "G1", "G2", "G3"]
+    assert len(set(got.values())) == 4
+
+
+def test_station_locations_need_both_coordinates(spark):
+    df = spark.createDataFrame([(1, 9.0, 50.0), (1, 9.0, 50.0), (1, 9.5, 50.0), (2, None, 50.0), (3, 9.0, None)],
+                               "station_id int, longitude double, latitude double")
+    assert sorted(map(tuple, frost.station_locations(df).collect())) == [(1, 9.0, 50.0), (1, 9.5, 50.0)]
+
+
+def test_frost_day_histogram_counts_stations_of_one_year(spark):
+    df = spark.createDataFrame([(1, 2024, 7), (2, 2024, 7), (3, 2024, 0), (4, 2023, 7)],
+                               "station_id int, year int, frost_days int")
+    assert sorted(map(tuple, frost.frost_day_histogram(df, 2024).collect())) == [(0, 1), (7, 2)]
+
+
+def test_frost_rolling_means_span_rows_not_years(spark):
+    years = [*range(1990, 2000), *range(2005, 2017)]  # 22 rows with a gap
+    df = spark.createDataFrame([(s, y, i) for s in (1, 2) for i, y in enumerate(years)],
+                               "station_id int, year int, frost_days int")
+    found = spark.createDataFrame([(1,), (1,)], "station_id int")
+    got = sorted(map(tuple, frost.frost_rolling_means(df, found).collect()))
+    mean = lambda i, n: sum(range(max(0, i - n + 1), i + 1)) / min(i + 1, n)
+    assert got == [(1, y, i, mean(i, 5), mean(i, 20)) for i, y in enumerate(years)]
