@@ -6,21 +6,23 @@ numbers. Every task counts its phrases in quotient filters, which are merged in
 rounds: each round joins the filters of many tasks and divides them further by
 key, so a filter stays small however many there are.
 
-Only phrases whose words, and later whose word pairs, are frequent themselves
-can be frequent. Tasks know those from bit maps of a fixed size, which may let
-others through but lose none.
+A phrase can only be frequent if both phrases that lack its first or last word
+are. So one length is counted after the other, and of each only phrases made of
+frequent shorter ones. Tasks know those from bit maps of a fixed size, which may
+let others through but lose none.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.arrow_text import mix64, split_words, text_slices
@@ -36,11 +38,10 @@ _CODES = np.arange(256, dtype=np.uint8)
 _CODES[65:91] += 32  # A-Z become a-z
 _CODES[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = 10  # all that ends a piece becomes a line feed
 
-_FILTER = ("length int, bucket long, shard long, size long, places binary, remainders binary, rest binary, "
+_FILTER = ("bucket long, shard long, size long, places binary, remainders binary, rest binary, "
            "counts binary, large binary")
-_FILTER_TYPE = pa.schema([("length", pa.int32()), ("bucket", pa.int64()), ("shard", pa.int64()),
-                          ("size", pa.int64()), *[(c, pa.binary()) for c in (
-                              "places", "remainders", "rest", "counts", "large")]])
+_FILTER_TYPE = pa.schema([("bucket", pa.int64()), ("shard", pa.int64()), ("size", pa.int64()),
+                          *[(c, pa.binary()) for c in ("places", "remainders", "rest", "counts", "large")]])
 
 
 def _pieces(part: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
@@ -71,9 +72,9 @@ def _place(number: np.ndarray) -> np.ndarray:
     return (number >> np.uint64(64 - _MAP_BITS)).astype(np.int64)
 
 
-def _bit_map(numbers: DataFrame, number: Column) -> bytes:
-    """A bit for each of the 2 ** _MAP_BITS places that ``numbers`` take."""
-    place = F.shiftrightunsigned(number, 64 - _MAP_BITS) + 1  # Spark's maps count from 1
+def _bit_map(numbers: DataFrame) -> bytes:
+    """A bit for each of the 2 ** _MAP_BITS places that ``numbers`` (number) take."""
+    place = F.shiftrightunsigned("number", 64 - _MAP_BITS) + 1  # Spark's maps count from 1
     bucket = F.expr("bitmap_bucket_number(place)")
     parts = (numbers.select(place.alias("place")).groupBy(bucket.alias("bucket"))
              .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(place))").alias("bits")).collect())
@@ -90,17 +91,17 @@ def _marked(bit_map: bytes, number: np.ndarray) -> np.ndarray:
     return (np.frombuffer(bit_map, np.uint8)[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
 
 
-def _pair(number: np.ndarray) -> np.ndarray:
-    """One number for each word and the next one."""
-    return mix64(number[:-1] * np.uint64(3) + number[1:])
+def _phrase_numbers(words: list[np.ndarray]) -> np.ndarray:
+    """One number per phrase from those of its first words, second words and so on."""
+    return reduce(lambda number, word: mix64(number * np.uint64(3) + word), words)
 
 
-def _filters(keys: np.ndarray, counts: np.ndarray, length: int, shard: int, shared: int) -> pa.RecordBatch:
+def _filters(keys: np.ndarray, counts: np.ndarray, shard: int, shared: int) -> pa.RecordBatch:
     """Sorted keys as filters of one bucket each, by the upper ``shared`` bits."""
     bucket = (keys[:, 0] >> np.uint64(64 - shared)).astype(np.int64)
     cuts = np.flatnonzero(np.concatenate([[True], np.diff(bucket) != 0, [True]])) if len(keys) else [0]
     return pa.RecordBatch.from_pylist(
-        [{"length": length, "bucket": int(bucket[a]), "shard": shard} | pack(keys[a:z], counts[a:z], shared)
+        [{"bucket": int(bucket[a]), "shard": shard} | pack(keys[a:z], counts[a:z], shared)
          for a, z in zip(cuts[:-1], cuts[1:])], schema=_FILTER_TYPE)
 
 
@@ -109,13 +110,13 @@ def _merger(shared: int, after: int):
     def merge(key, table):
         parts = [unpack(row, shared, row["bucket"]) for row in table.to_pylist()]
         keys, counts = add_up(*map(np.concatenate, zip(*parts)))
-        return pa.Table.from_batches([_filters(keys, counts, key[0].as_py(), key[2].as_py(), after)])
+        return pa.Table.from_batches([_filters(keys, counts, key[1].as_py(), after)])
     return merge
 
 
 def _merged(filters: DataFrame, folder: str) -> tuple[DataFrame, int]:
-    """One filter per length and bucket from those of all shards, and the
-    number of bits that name a bucket."""
+    """One filter per bucket from those of all shards, and the number of bits
+    that name a bucket."""
     spark, shared, step = filters.sparkSession, _SPLIT_BITS, 0
     filters.write.parquet(f"{folder}/0")
     while True:
@@ -127,43 +128,37 @@ def _merged(filters: DataFrame, folder: str) -> tuple[DataFrame, int]:
         after = min(shared + _SPLIT_BITS, 48) if groups > 1 else shared
         step += 1
         (filters.withColumn("shard", F.pmod(F.xxhash64("shard"), F.lit(groups)) if groups > 1 else F.lit(0).cast("long"))
-         .groupBy("length", "bucket", "shard").applyInArrow(_merger(shared, after), _FILTER).write.parquet(f"{folder}/{step}"))
+         .groupBy("bucket", "shard").applyInArrow(_merger(shared, after), _FILTER).write.parquet(f"{folder}/{step}"))
         shared = after
 
 
-def _count_phrases(docs: DataFrame, lengths: range, seed: str, words: bytes, pairs: bytes | None,
-                   least: int, folder: str) -> DataFrame:
-    """(phrase, count) of the phrases that occur at least ``least`` times."""
+def _count_phrases(docs: DataFrame, length: int, seed: str, shorter: bytes, least: int, folder: str) -> DataFrame:
+    """(phrase, count) of the phrases of ``length`` words that occur at least
+    ``least`` times. ``shorter`` marks the frequent phrases of one word less."""
     spark = docs.sparkSession
-    maps = spark.sparkContext.broadcast((words, pairs))
+    marks = spark.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_map, pair_map = maps.value
-        held, size, flushes = {k: [] for k in lengths}, 0, 0
+        held, size, flushes = [], 0, 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for k, parts in held.items():
-                if parts:
-                    yield _filters(*add_up(*map(np.concatenate, zip(*parts))), k,
-                                   (TaskContext.get().partitionId() << 24) + flushes, _SPLIT_BITS)
-                    parts.clear()
+            if held:
+                yield _filters(*add_up(*map(np.concatenate, zip(*held))),
+                               (TaskContext.get().partitionId() << 24) + flushes, _SPLIT_BITS)
+                held.clear()
 
         for batch in batches:
             for part in text_slices(batch, limit=_SLICE_BYTES):
                 number, piece, _, _ = _numbered(part, seed)
-                fits = _marked(word_map, number)
-                joined = fits[:-1] & fits[1:] & (piece[1:] == piece[:-1])
-                if pair_map is not None:
-                    joined[joined] = _marked(pair_map, _pair(number)[joined])
-                at = np.flatnonzero(joined)  # starts of phrases of two words, then of more
-                for k in range(2, lengths.stop):
-                    if k > 2:
-                        at = at[at + k - 2 < len(joined)]
-                        at = at[joined[at + k - 2]]
-                    if k in lengths and len(at):
-                        rows = np.column_stack([number[at + i] for i in range(k)])
-                        held[k].append(add_up(scrambled(rows), np.ones(len(at), dtype=np.int64)))
-                        size += len(held[k][-1][0])
+                starts = len(number) - length + 1
+                if starts < 1:
+                    continue
+                fits = _marked(marks.value, _phrase_numbers([number[i:starts + 1 + i] for i in range(length - 1)]))
+                at = np.flatnonzero(fits[:-1] & fits[1:] & (piece[length - 1:] == piece[:starts]))
+                if len(at):
+                    rows = np.column_stack([number[at + i] for i in range(length)])
+                    held.append(add_up(scrambled(rows), np.ones(len(at), dtype=np.int64)))
+                    size += len(held[-1][0])
                 if size >= _FLUSH:
                     yield from flush()
                     size, flushes = 0, flushes + 1
@@ -229,13 +224,11 @@ def find_phrases(docs: DataFrame, longest: int = 5, least: int = 100, top: int =
     docs = docs.select(F.col("text").cast("string").alias("text"),
                        F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     words, totals, seed = _count_words(docs, least)
-    word_map = _bit_map(words, F.col("number"))
-    pairs = _count_phrases(docs, range(2, 3), seed, word_map, None, least, f"{folder}/pairs").checkpoint()
-    phrases = pairs
-    if longest > 2:
-        numbers = pairs.mapInArrow(_pair_numbers, "number long")
-        phrases = pairs.union(_count_phrases(docs, range(3, longest + 1), seed, word_map,
-                                             _bit_map(numbers, F.col("number")), least, f"{folder}/longer")).checkpoint()
+    numbers, found = words.select("number"), []
+    for length in range(2, longest + 1):
+        found.append(_count_phrases(docs, length, seed, _bit_map(numbers), least, f"{folder}/{length}").checkpoint())
+        numbers = found[-1].mapInArrow(_numbers, "number long")
+    phrases = reduce(DataFrame.union, found)
     best = _scored(phrases, words, totals)
     order = [F.desc("score"), F.desc("a")]
     # Only the spelling of phrases that may be among the first is needed.
@@ -250,11 +243,11 @@ def find_phrases(docs: DataFrame, longest: int = 5, least: int = 100, top: int =
             .select("lang", "rank", F.col("text").alias("phrase"), "a", "l", "r", "n", "score"))
 
 
-def _pair_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = batch.column("phrase").flatten().to_numpy().view(np.uint64).reshape(-1, 2)
-        number = mix64(rows[:, 0] * np.uint64(3) + rows[:, 1])
-        yield pa.RecordBatch.from_arrays([pa.array(number.view(np.int64))], names=["number"])
+        if batch.num_rows:
+            rows = batch.column("phrase").flatten().to_numpy().view(np.uint64).reshape(batch.num_rows, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(_phrase_numbers(list(rows.T)).view(np.int64))], names=["number"])
 
 
 def _scored(phrases: DataFrame, words: DataFrame, totals: DataFrame) -> DataFrame:
