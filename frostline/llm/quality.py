@@ -187,9 +187,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, teaches: Column | None = N
     """Probability that each row of ``docs`` (doc_id, text) is of good quality.
 
     ``labels`` (doc_id, quality 0 or 1) teach the network where ``teaches``, a
-    condition on doc_id, holds. At most ``training_rows`` labelled documents,
-    chosen by a hash of their id, are used for fitting; word vectors come from
-    all texts. Returns doc_id and score, one row per input row.
+    condition on doc_id, holds. About ``training_rows`` labelled documents at
+    most, chosen by a hash of their id, are used for fitting; word vectors come
+    from all texts. Returns doc_id and score, one row per input row.
 
     NULL and blank texts are scored like any other. Labels that are NULL or
     for unknown documents are ignored; if a document has several, the lowest
@@ -201,9 +201,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, teaches: Column | None = N
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
     if teaches is not None:
         known = known.where(teaches)
-    sample = (known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-              .join(features.groupBy("doc_id").agg(F.first("features").alias("features")), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).toPandas())
+    known = known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    # The share is fixed before anything is collected, so the driver gets no more than that.
+    share = min(1.0, training_rows / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    sample = (features.join(chosen, "doc_id").groupBy("doc_id", "quality").agg(F.first("features").alias("features"))
+              .toPandas())
+    sample = sample.iloc[np.argsort(mix64(sample["doc_id"].to_numpy(dtype=np.int64).view(np.uint64)))]
     x = np.array(sample["features"].tolist(), dtype=np.float64).reshape(len(sample), 2 * DIMENSIONS + 3)
     network = Network(x, sample["quality"].to_numpy(dtype=np.float64))
 
