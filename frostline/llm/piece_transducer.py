@@ -1,15 +1,19 @@
 """SentencePiece encoding and decoding as a weighted transducer.
 
-A model is compiled into three machines: the normaliser (a blank in front of
-the text, blanks written as U+2581), the pieces (an arc per piece, weighted by
-its negated score) and the byte fallback (a path of byte pieces for every
-character without one). Composing them with a text gives a lattice whose
-cheapest path, in the tropical semiring, spells the ids.
+A model is compiled into one machine of numbered states with arcs per character.
+From the first state, each piece has a path that ends in a state which puts out
+its id, at the piece's negated score. The normaliser is composed into the arcs: a
+piece's U+2581 is read from a blank. Characters without a piece take the byte
+fallback, a path that puts out their bytes. Composing the machine with a text gives
+a lattice whose cheapest path, in the tropical semiring, spells the ids.
 
-For merge-based models an arc may only follow another if merging the two
+For merge-based models a piece may only follow another if merging the two
 pieces' characters in the model's order leaves exactly these two pieces. That
-leaves one path, the model's own segmentation. Texts fall into chunks that no
-piece crosses; distinct chunks of a batch go through the lattice together.
+leaves one path, the model's own segmentation.
+
+Texts fall into chunks at blanks and line ends, and chunks into parts wherever
+two neighbouring characters occur in no piece, so no piece is cut. The distinct
+parts of a batch go through the lattice together.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 from frostline.llm.arrow_text import binary_column, spread, text_slices
 
 BLANK = "\u2581"
-CUT = "\ufdd0"  # not a character, so free to mark chunk borders
+LATTICE_CELLS = 2_000_000  # bounds the memory of one lattice, but for a single longer part
 CACHE_CHUNKS = 600_000
 _models: dict[str, "PieceTransducer"] = {}
 
@@ -61,7 +65,6 @@ class PieceTransducer:
 
         # Ranks of characters precede those of all merges.
         self.rank = np.where([len(self.text[i].decode(errors="replace")) > 1 for i in ids], self.cost, -1.0)
-        self.longest = max(map(len, self.pieces))
         merges = {(self.pieces[p[:k]], self.pieces[p[k:]]): i for p, i in self.pieces.items()
                   for k in range(1, len(p)) if p[:k] in self.pieces and p[k:] in self.pieces}
         keys = np.array([a * self.size + b for a, b in merges], dtype=np.int64)
@@ -71,11 +74,32 @@ class PieceTransducer:
         self.reachable = np.zeros(self.size, dtype=bool)
         for piece, i in self.pieces.items():
             self._derive(piece, i, merges)
-        table = np.array([_hash(p) for p in self.pieces], dtype=np.uint64)
-        order = np.argsort(table)
-        self.piece_hashes, self.piece_ids = table[order], np.array(list(self.pieces.values()))[order]
+        self._compile()
         self._reset()
 
+    def _compile(self) -> None:
+        """Number the states and sort the arcs by state and character."""
+        arcs: dict[int, int] = {}
+        output, inner = [-1], set()
+        for piece, i in self.pieces.items():
+            codes, state = [ord(c) for c in piece.replace(BLANK, " ")], 0
+            inner.update(_arc(a, b) for a, b in zip(codes, codes[1:]))
+            for code in codes:
+                state = arcs.setdefault(_arc(state, code), len(output))
+                if state == len(output):
+                    output.append(-1)
+            output[state] = i if self.reachable[i] else -1
+        self.output = np.array(output)
+        self.arcs = np.array(sorted(arcs), dtype=np.int64)
+        self.targets = np.array([arcs[a] for a in self.arcs.tolist()])
+        self.inner = np.array(sorted(inner), dtype=np.int64)  # neighbours within pieces
+
+    def _follow(self, state: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """The states that the arcs lead to, or -1 where there is none."""
+        arc = _arc(state, code)
+        at = np.minimum(np.searchsorted(self.arcs, arc), len(self.arcs) - 1)
+        return np.where(self.arcs[at] == arc, self.targets[at], -1)
+
     def _derive(self, piece: str, i: int, merges: dict) -> None:
         """Record the last merge that builds a piece from its characters."""
         parts = [self.pieces.get(c, -1) for c in piece]
@@ -93,6 +117,7 @@ class PieceTransducer:
 
     def _reset(self) -> None:
         self.known: dict[str, int] = {}
+        self.met: dict[tuple[int, int], bool] = {}
         self.lengths = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
 
@@ -123,68 +148,95 @@ class PieceTransducer:
             live = live[latest >= 0]
         return fits
 
-    def _paths(self, chunks: list[str]) -> list[np.ndarray]:
-        """Ids on the cheapest path of every chunk."""
-        out: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(chunks)
-        by_length = np.argsort([len(c) for c in chunks], kind="stable")
-        for group in np.array_split(by_length, max(1, len(chunks) // 20000)):
-            texts = [chunks[i] for i in group]
-            length = np.array([len(t) for t in texts])
-            width = int(length.max())
-            codes = np.zeros((len(texts), width), dtype=np.uint64)
-            flat = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4")
-            codes[np.arange(width) < length[:, None]] = flat
-            cost = np.full((len(texts), width + 1), np.inf)
-            last = np.full((len(texts), width + 1), -1)
-            back = np.zeros((len(texts), width + 1), dtype=np.int64)
-            cost[:, 0] = 0
-            for i in range(width):
-                rows = np.flatnonzero((length > i) & np.isfinite(cost[:, i]))
-                value = np.zeros(len(rows), dtype=np.uint64)
-                for n in range(1, min(self.longest, width - i) + 1):
-                    inside = length[rows] >= i + n
-                    rows, value = rows[inside], value[inside]
-                    value = _step(value, codes[rows, i + n - 1])
-                    at = np.minimum(np.searchsorted(self.piece_hashes, value), len(self.piece_hashes) - 1)
-                    piece = np.where(self.piece_hashes[at] == value, self.piece_ids[at], -1)
-                    hit = np.flatnonzero((piece >= 0) & (self.reachable[piece]))
-                    hit = hit[self._fits(last[rows[hit], i], piece[hit])]
-                    total = cost[rows[hit], i] + self.cost[piece[hit]]
-                    better = total < cost[rows[hit], i + n]
-                    hit, total = hit[better], total[better]
-                    cost[rows[hit], i + n], last[rows[hit], i + n], back[rows[hit], i + n] = total, piece[hit], i
-                    if n == 1:  # characters without a piece take the byte path
-                        lone = rows[piece < 0]
-                        cost[lone, i + 1], last[lone, i + 1], back[lone, i + 1] = cost[lone, i], -1, i
-            for r, i in enumerate(group.tolist()):
-                ids, end = [], int(length[r])
-                while end:
-                    start, piece = int(back[r, end]), int(last[r, end])
-                    if piece >= 0:
-                        ids.append(piece)
-                    else:
-                        ids.extend(self.byte_ids[b] for b in reversed(texts[r][start:end].encode()))
-                    end = start
-                out[i] = np.array(ids[::-1], dtype=np.uint32)
+    def _fits_again(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Like ``_fits``, for the few pieces at a time of a very long part,
+        which meet again and again."""
+        pairs = list(zip(a.tolist(), b.tolist()))
+        if any(p not in self.met for p in pairs):
+            self.met.update(zip(pairs, self._fits(a, b).tolist()))
+        return np.array([self.met[p] for p in pairs], dtype=bool)
+
+    def _encode_chunks(self, chunks: list[str]) -> list[np.ndarray]:
+        """Ids of every chunk."""
+        text = "".join(chunks)
+        codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4").astype(np.int64)
+        ends = np.cumsum([len(c) for c in chunks])
+        pairs = _arc(codes[:-1], codes[1:])
+        at = np.minimum(np.searchsorted(self.inner, pairs), len(self.inner) - 1)
+        cuts = np.union1d(np.flatnonzero(self.inner[at] != pairs) + 1, np.concatenate([[0], ends]))
+        parts = [text[a:z] for a, z in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+        distinct = list(dict.fromkeys(parts))
+        ids = dict(zip(distinct, self._paths(distinct)))
+        last = np.searchsorted(cuts, ends).tolist()
+        return [np.concatenate([ids[p] for p in parts[a:z]]) for a, z in zip([0, *last[:-1]], last)]
+
+    def _paths(self, parts: list[str]) -> list[np.ndarray]:
+        """Ids on the cheapest path of every part."""
+        out: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(parts)
+        sizes = np.array([len(p) for p in parts])
+        by_length = np.argsort(sizes, kind="stable")
+        start = 0
+        while start < len(parts):
+            # Parts are sorted, so the last one of a group sets its width.
+            cells = sizes[by_length[start:]] * np.arange(1, len(parts) - start + 1)
+            stop = start + max(1, int(np.searchsorted(cells, LATTICE_CELLS, side="right")))
+            group = by_length[start:stop].tolist()
+            for i, ids in zip(group, self._lattice([parts[i] for i in group])):
+                out[i] = ids
+            start = stop
         return out
 
+    def _lattice(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids on the cheapest path of every text, all read side by side."""
+        length = np.array([len(t) for t in texts])
+        width = int(length.max())
+        codes = np.zeros((len(texts), width), dtype=np.int64)
+        codes[np.arange(width) < length[:, None]] = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4")
+        cost = np.full((len(texts), width + 1), np.inf)
+        last = np.full((len(texts), width + 1), -1)
+        back = np.zeros((len(texts), width + 1), dtype=np.int64)
+        cost[:, 0] = 0
+        fits = self._fits if len(texts) > 4 else self._fits_again
+        for i in range(width):
+            rows = np.flatnonzero((length > i) & np.isfinite(cost[:, i]))
+            state = np.zeros(len(rows), dtype=np.int64)
+            for end in range(i + 1, width + 1):
+                state = self._follow(state, codes[rows, end - 1])
+                piece = np.where(state >= 0, self.output[state], -1)
+                if end == i + 1:  # byte fallback
+                    lone = rows[piece < 0]
+                    cost[lone, end], last[lone, end], back[lone, end] = cost[lone, i], -1, i
+                hit = np.flatnonzero(piece >= 0)
+                hit = hit[fits(last[rows[hit], i], piece[hit])]
+                total = cost[rows[hit], i] + self.cost[piece[hit]]
+                better = total < cost[rows[hit], end]
+                hit, total = hit[better], total[better]
+                cost[rows[hit], end], last[rows[hit], end], back[rows[hit], end] = total, piece[hit], i
+                going = (state >= 0) & (length[rows] > end)
+                rows, state = rows[going], state[going]
+                if not len(rows):
+                    break
+        for r, text in enumerate(texts):
+            ids, end = [], len(text)
+            while end:
+                start, piece = int(back[r, end]), int(last[r, end])
+                if piece >= 0:
+                    ids.append(piece)
+                else:
+                    ids.extend(self.byte_ids[b] for b in reversed(text[start:end].encode()))
+                end = start
+            yield np.array(ids[::-1], dtype=np.uint32)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the offsets of the texts in it."""
         if len(self.known) > CACHE_CHUNKS:
             self._reset()
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        texts = pc.replace_substring(texts, CUT, "")
-        wide = lambda x: pa.scalar(x, type=pa.large_string())
-        spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), wide(""),
-                            pc.binary_join_element_wise(wide(" "), texts, wide("")))
-        marked = pc.replace_substring_regex(spaced, " +|\n", CUT + r"\0")
-        marked = pc.replace_substring(marked, "\n", "\n" + CUT)
-        lists = pc.split_pattern(marked, CUT)
-        coded = lists.flatten().dictionary_encode()
-        distinct = [c.replace(" ", BLANK) for c in coded.dictionary.to_pylist()]
+        chunks, bounds = _chunks(pc.fill_null(texts.cast(pa.large_string()), ""))
+        coded = chunks.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         missing = [c for c in distinct if c not in self.known]
         if missing:
-            ids = self._paths(missing)
+            ids = self._encode_chunks(missing)
             self.known.update(zip(missing, range(len(self.lengths), len(self.lengths) + len(missing))))
             self.lengths = np.concatenate([self.lengths, [len(x) for x in ids]]).astype(np.int64)
             self.ids = np.concatenate([self.ids, *ids])
@@ -192,8 +244,7 @@ class PieceTransducer:
         lengths = self.lengths[place]
         starts = np.cumsum(self.lengths) - self.lengths
         flat = self.ids[spread(starts[place], lengths)]
-        offsets = lists.offsets.to_numpy().astype(np.int64)
-        return flat, np.concatenate([[0], np.cumsum(lengths)])[offsets - offsets[0]].astype(np.int64)
+        return flat, np.concatenate([[0], np.cumsum(lengths)])[bounds].astype(np.int64)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Texts spelled by ids, without the blank put in front."""
@@ -208,17 +259,32 @@ class PieceTransducer:
         return pc.replace_substring_regex(texts, r"\A ", "")
 
 
-def _step(value, code):
-    """Extend the hash of a string by one character."""
-    with np.errstate(over="ignore"):
-        return (value ^ (np.uint64(code) if np.isscalar(code) else code)) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0x632BE59BD9B4E019)
+def _arc(state, code):
+    """One number for a state, or a character, and the character after it."""
+    return state * 0x110000 + code
 
 
-def _hash(text: str) -> np.uint64:
-    value = np.uint64(0)
-    for c in text:
-        value = _step(value, ord(c))
-    return value
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Chunks of all texts, and the chunk offsets of the texts.
+
+    A blank is put in front of every text that isn't empty. Chunks begin with
+    each run of blanks, and line feeds stand alone.
+    """
+    wide = lambda x: pa.scalar(x, type=pa.large_string())
+    texts = pc.replace_substring(texts, BLANK, " ")  # the model takes both for the same
+    texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), wide(""),
+                       pc.binary_join_element_wise(wide(" "), texts, wide("")))
+    _, offsets, data = pa.concat_arrays([texts, pa.array([], type=pa.large_string())]).buffers()
+    ends = np.frombuffer(offsets, dtype=np.int64)[:len(texts) + 1]
+    text = np.frombuffer(data or b"", dtype=np.uint8)[:ends[-1]]
+    cut = np.zeros(len(text) + 1, dtype=bool)
+    cut[:-1] = text == 32
+    cut[1:-1] &= text[:-1] != 32
+    feeds = np.flatnonzero(text == 10)
+    cut[feeds] = cut[feeds + 1] = cut[ends] = True
+    borders = np.flatnonzero(cut)
+    return (pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(text)),
+            np.searchsorted(borders, ends))
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
@@ -228,7 +294,8 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     Returns one row per input row: doc_id, ids (unsigned 32-bit little-endian),
     n_pieces and decoded. NULL texts count as empty, and an empty text has no
     pieces. Byte pieces stand for characters without a piece, so decoding
-    restores every text, but for the noncharacter U+FDD0, which is dropped. Repeated rows and NULL ids are encoded like any other.
+    restores every text, but for U+2581, which the model takes for a blank.
+    Repeated rows and NULL ids are encoded like any other.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = transducer(model)

@@ -334,3 +334,20 @@ def test_pieces_match_the_model_and_decode(docs):
     for r in piece_transducer.encode_pieces(docs, PIECES).collect():
         assert np.frombuffer(r["ids"], "<u4").tolist() == model.encode(texts[r["doc_id"]])
         assert r["decoded"] == texts[r["doc_id"]]
+
+
+def test_odd_characters_and_very_long_words_keep_their_pieces(spark):
+    """Made-up texts: noncharacters, blanks of both kinds, and words without a blank for long."""
+    import sentencepiece
+    model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    rng = random.Random(8)
+    letters = "abcdeXYZ0189+/\ufdd0\u2581\u4e2d \n"
+    texts = ["\ufdd0", "a\ufdd0b \ufdd0", " \n \u2581 x", "=" * 3000, "".join(rng.choices(letters[:12], k=50000)),
+             *("".join(rng.choices(letters, k=30)) for _ in range(300))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in piece_transducer.encode_pieces(rows, PIECES).collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        assert np.frombuffer(got[i]["ids"], "<u4").tolist() == model.encode(text)
+        assert got[i]["decoded"] == text.replace("\u2581", " ")
+    assert piece_transducer.encode_pieces(rows.limit(0), PIECES).count() == 0
