@@ -241,6 +241,8 @@ def test_quality_on_held_out_labels(spark):
     assert len(got) == 242 and all(0 <= r["score"] <= 1 for r in got)
     held = [r for r in got if r["doc_id"] is not None and r["doc_id"] < 240 and r["doc_id"] % 3 == 0]
     assert sum((r["score"] >= 0.5) == (r["doc_id"] % 4 > 0) for r in held) >= 0.95 * len(held)
+    few = quality.score_quality(docs, labels, training_rows=120).collect()  # learns from a part of the labels
+    assert sum((r["score"] >= 0.5) == (r["doc_id"] % 4 > 0) for r in few if r["doc_id"] in range(240)) >= 216
     untaught = quality.score_quality(docs, labels.limit(0))
     assert {r["score"] for r in untaught.collect()} == {0.5}
 
