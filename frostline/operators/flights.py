@@ -138,13 +138,17 @@ def flight_weather(messages: DataFrame, stations: DataFrame, readings: DataFrame
     weather station that has one.
 
     ``readings`` are hourly observations. Each is carried over the hours up to
-    the station's next one, at most ``max_hours``, so a report finds the last
-    reading by station and hour alone.
+    the station's next one, at most ``max_hours``. The readings that count near
+    a cell during an hour are listed once, so that every report travels once
+    and picks its own from the list.
     """
     size = chord(max_km) / 2 + 1e-9
-    place = F.min(F.struct("latitude", "longitude"))
+    reports = (messages.where("msg_type = '3' AND aircraft IS NOT NULL AND msg_time IS NOT NULL").where(_on_earth())
+               .select("file_name", "line_no", "aircraft", "msg_time", "latitude", "longitude",
+                       cell("latitude", "longitude", size).alias("cell"),
+                       F.floor(_seconds("msg_time") / 3600).alias("hour_slot")))
     around = (stations.where("station_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
-              .groupBy("station_id").agg(place.alias("place"))
+              .groupBy("station_id").agg(F.min(F.struct("latitude", "longitude")).alias("place"))
               .select("station_id", "place", F.explode(cells_within("place.latitude", "place.longitude", max_km, size))
                       .alias("cell")))
     following = F.lead("read_hour").over(Window.partitionBy("station_id").orderBy("read_hour"))
@@ -156,18 +160,19 @@ def flight_weather(messages: DataFrame, stations: DataFrame, readings: DataFrame
                .withColumn("reading_time", F.make_timestamp_ntz(
                    F.year("date"), F.month("date"), F.dayofmonth("date"), F.col("hour"), F.lit(0), F.lit(0)))
                .select("station_id", "hour_slot", "reading_time", "temperature"))
-    reports = (messages.where("msg_type = '3' AND aircraft IS NOT NULL AND msg_time IS NOT NULL").where(_on_earth())
-               .select("file_name", "line_no", "aircraft", "msg_time", "latitude", "longitude",
-                       cell("latitude", "longitude", size).alias("cell"),
-                       F.floor(_seconds("msg_time") / 3600).alias("hour_slot")))
-    km = haversine_km("latitude", "longitude", "place.latitude", "place.longitude")
-    near = (reports.join(around, (reports["cell"] == around["cell"]) & (km <= max_km), "left")
-            .withColumn("distance_km", km).drop("cell"))
-    fresh = F.col("msg_time") - F.col("reading_time") <= F.expr(f"INTERVAL {int(max_hours)} HOURS")
-    read = near.alias("n").join(carried.alias("r"), (F.col("n.station_id") == F.col("r.station_id"))
-                                & (F.col("n.hour_slot") == F.col("r.hour_slot")) & fresh, "left")
-    found = F.when(F.col("reading_time").isNotNull(), F.struct(
-        "distance_km", F.col("n.station_id").alias("station_id"), "reading_time", "temperature"))
-    return (read.groupBy("file_name", "line_no", "aircraft", "msg_time").agg(F.min(found).alias("found"))
+    listed = (reports.select("cell", "hour_slot").distinct().join(around, "cell")
+              .join(carried, ["station_id", "hour_slot"]).groupBy("cell", "hour_slot")
+              .agg(F.collect_list(F.struct("station_id", "place", "reading_time", "temperature")).alias("listed")))
+
+    def reading(r: Column) -> Column:
+        km = haversine_km("latitude", "longitude", r["place"]["latitude"], r["place"]["longitude"])
+        fresh = F.col("msg_time") - r["reading_time"] <= F.expr(f"INTERVAL {int(max_hours)} HOURS")
+        return F.when(fresh & (km <= max_km), F.struct(
+            km.alias("distance_km"), r["station_id"].alias("station_id"), r["reading_time"].alias("reading_time"),
+            r["temperature"].alias("temperature")))
+
+    return (reports.join(listed, ["cell", "hour_slot"], "left")
+            .withColumn("found", F.array_min(F.transform("listed", reading)))
+            .groupBy("file_name", "line_no", "aircraft", "msg_time").agg(F.min("found").alias("found"))
             .select("file_name", "line_no", "aircraft", "msg_time", "found.station_id", "found.distance_km",
                     "found.reading_time", "found.temperature"))

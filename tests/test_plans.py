@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from frostline.plans import aviation, bags, climate, hourly, text
+from frostline.plans import aviation, bags, climate, flights, hourly, text
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonMapInArrow", "MapInArrow")
@@ -57,3 +57,10 @@ def test_windows_have_partition_keys(spark, data_root):
     assert "Window" in plan
     windows = [line for line in plan.splitlines() if line.lstrip(" +-:").startswith("Window ")]
     assert windows and all("[station_name" in line for line in windows)
+
+
+def test_position_reports_are_not_copied_for_every_station_near(spark, data_root):
+    """Reports keep all their rows in outer joins; none of these may run over stations."""
+    plan = flights.flight_weather(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert len(joins) == 1 and "hour_slot" in joins[0] and "station_id" not in joins[0]
