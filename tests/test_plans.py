@@ -64,3 +64,13 @@ def test_position_reports_are_not_copied_for_every_station_near(spark, data_root
     plan = flights.flight_weather(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
     assert len(joins) == 1 and "hour_slot" in joins[0] and "station_id" not in joins[0]
+
+
+def test_upserted_observations_are_dealt_out_before_they_are_sorted(spark, data_root, tmp_path, monkeypatch):
+    """The task that reads a file must not sort all observations unfolded from it."""
+    plans = []
+    checkpoint = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *a, **k: plans.append(_plan(df)) or checkpoint(df, *a, **k))
+    climate.upsert_daily_obs(spark, os.path.join(data_root, "sf0.001"), str(tmp_path))
+    reading = plans[0][plans[0].rindex("Exchange hashpartitioning"):]
+    assert "Aggregate" in plans[0] and "Aggregate" not in reading and "Sort" not in reading
