@@ -166,6 +166,17 @@ def test_all_lines_within_the_allowed_edits_are_found(spark):
     assert removed == set(range(600, 1200))
 
 
+def test_few_unrelated_lines_are_compared_in_full(spark):
+    """Lines of 100 invented words: 50 of them, then each with a fifth of its words changed."""
+    rng = random.Random(6)
+    made = [[rng.randrange(1 << 31) for _ in range(100)] for _ in range(50)]
+    changed = [[w + 1 if i % 5 == 0 else w for i, w in enumerate(words)] for words in made]
+    texts = spark.createDataFrame(list(enumerate(made + changed)), "line long, words array<int>")
+    pairs = texts.alias("x").crossJoin(texts.alias("y")).where("x.line > y.line").selectExpr("x.line AS a", "y.line AS b")
+    left = {tuple(r) for r in line_dedup._alike(pairs, texts, 0.8).collect()}
+    assert {(i + 50, i) for i in range(50)} <= left and len(left) < 60
+
+
 def test_a_changed_word_in_a_very_long_line_is_found(spark):
     """A line of 33,000 invented words and its copy with one word changed."""
     rng = random.Random(2)
