@@ -3,19 +3,18 @@
 Two unit vectors whose cosine is at least c lie within a squared distance of
 2 - 2c. A rotation spreads that distance over all coordinates; cutting them
 into blocks leaves at least one block in which the pair stays within its
-proportional share. Each block is range-joined on its own: vectors are dealt
-into slabs as wide as the allowed distance along one coordinate, so partners
-lie in the same or the next slab, and the block's coordinates filter the
-pairs. The union of all blocks' candidates is verified by the full cosine.
-
-Equal vectors are joined once. A pair is counted in the first block that
-admits it, so tasks return sums per vector and a spanning forest of the links,
-never the pairs themselves.
+proportional share. Pairs that do so in any block are verified by the full
+cosine.
+
+Equal vectors are joined once. Their rotated forms are stored once, in chunks
+of bounded size in the shared folder. A task reads the two chunks it compares,
+so no vector is copied for every chunk it meets. Tasks return sums per vector
+and a spanning forest of the links, never the pairs themselves.
 """
 
 from __future__ import annotations
 
-import math
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.llm.components import connected_components
-from frostline.session import shared_dir
+from frostline.llm.storage import flat_array, locate
+from frostline.session import run_root, shared_dir
 
 BLOCKS = 8
-CHUNK_ROWS = 12288
+CHUNK_ROWS = 4096
+MOST_TASKS = 10000
 _SLACK = 1e-9
 
 
@@ -52,23 +53,28 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, blocks: int = BLOCKS,
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
                           F.when(clean & F.col("vec_id").isNotNull(),
                                  F.col("embedding").cast("array<double>")).alias("embedding"))
-    groups = (rows.where("embedding IS NOT NULL").groupBy("embedding")
-              .agg(F.min("vec_id").alias("leader"), F.count("*").alias("copies")).checkpoint())
-    total = groups.agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("d")).first()
+    # Equal vectors meet by 128 bits of hashes, which are shorter than they are.
+    digest = F.when(F.col("embedding").isNotNull(), F.struct(
+        F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b")))
+    rows = rows.withColumn("digest", digest)
+    groups = (rows.where("embedding IS NOT NULL").groupBy("digest")
+              .agg(F.min("vec_id").alias("leader"), F.count("*").alias("copies"),
+                   F.first("embedding").alias("embedding")).checkpoint())
+    total = groups.agg(F.count("*").alias("n")).first()
     if not total["n"]:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                            F.col("vec_id").alias("component_id"),
                            F.col("vec_id").isNotNull().alias("kept"))
 
-    budget = (2 - 2 * cosine) / blocks
-    found = _pairs_in_blocks(groups, cosine, blocks, budget, chunk_rows).checkpoint()
+    chunks = _store_chunks(groups.coalesce(-(-total["n"] // chunk_rows)), run_root(spark, "vectors"), chunk_rows)
+    found = _link_chunks(chunks, cosine, blocks).checkpoint()
     links = found.groupBy("leader").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("leader").alias("a"), F.col("root").alias("b")))
     classes = (groups.join(links, "leader", "left")
                .join(components.withColumnRenamed("node", "leader"), "leader", "left")
-               .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+               .select("digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                        F.coalesce("component", "leader").alias("component_id")))
-    return (rows.join(classes, "embedding", "left")
+    return (rows.select("vec_id", "digest").join(classes, "digest", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))))
@@ -80,13 +86,23 @@ def _rotation(size: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def _pairs_in_blocks(groups: DataFrame, cosine: float, blocks: int, budget: float,
-                     chunk_rows: int) -> DataFrame:
-    """Rows (leader, links, root): partial link counts and forest links."""
-    def place(batches):
-        """Deal each vector into one slab of every block."""
+def _store_chunks(groups: DataFrame, folder: str, chunk_rows: int) -> DataFrame:
+    """Store rotated unit vectors; returns (size, chunk), a row per file.
+
+    A file holds rows of 8-byte values: leader, copies and the coordinates.
+    """
+    def store(batches):
+        files, root = locate(folder)
+        files.create_dir(root, recursive=True)
+        waiting = {}
+
+        def write(size, rows):
+            name = uuid.uuid4().hex
+            with files.open_output_stream(f"{root}/{name}") as out:
+                out.write(rows.tobytes())
+            return pa.RecordBatch.from_pydict({"size": [int(size)], "chunk": [name]})
+
         for batch in batches:
-            ids, copies = batch.column("leader"), batch.column("copies")
             lists = batch.column("embedding")
             lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
             for size in np.unique(lengths):
@@ -94,71 +110,65 @@ def _pairs_in_blocks(groups: DataFrame, cosine: float, blocks: int, budget: floa
                 x = lists.take(pa.array(own)).flatten().to_numpy().reshape(len(own), size)
                 x = x / np.abs(x).max(axis=1, keepdims=True)
                 x = (x / np.linalg.norm(x, axis=1, keepdims=True)) @ _rotation(size)
-                unit = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), int(size)).cast(pa.list_(pa.float64()))
-                parts = np.array_split(np.arange(size), min(blocks, size))
-                width = math.sqrt(budget * blocks / len(parts)) * 1.001
-                for b, part in enumerate(parts):
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(own)), copies.take(pa.array(own)), unit,
-                         pa.array(np.full(len(own), size, dtype=np.int64)),
-                         pa.array(np.full(len(own), b, dtype=np.int64)),
-                         pa.array(np.floor(x[:, part[0]] / width).astype(np.int64))],
-                        names=["leader", "copies", "unit", "size", "block", "slab"])
-
-    dealt = groups.mapInArrow(place, "leader long, copies long, unit array<double>, "
-                                     "size long, block long, slab long")
-    slab = ["size", "block", "slab"]
-    # Slabs are cut into chunks of bounded size; every pair of chunks that may
-    # hold partners is one group. The table of chunk counts has a row per slab.
-    chunks = (dealt.groupBy(*slab).count()
-              .select(*slab, F.ceil(F.col("count") / chunk_rows).alias("chunks")).checkpoint())
-    following = chunks.select("size", "block", (F.col("slab") - 1).alias("slab"),
-                              F.col("chunks").alias("next_chunks"))
-    before = chunks.select("size", "block", (F.col("slab") + 1).alias("slab"),
-                           F.col("chunks").alias("chunks_before"))
-    plan = (chunks.join(following, slab, "left").join(before, slab, "left")
-            .na.fill(0, ["next_chunks", "chunks_before"]))
-    # Within a slab chunk i meets chunks j >= i; every chunk also meets those of
-    # the next slab.
-    tiles = (dealt.join(plan, slab).withColumn("mine", F.expr("pmod(xxhash64(leader), chunks)"))
-             .withColumn("tile", F.explode(F.expr("""concat(
-                 transform(sequence(0L, chunks - 1), k -> struct(
-                     slab AS s, 0 AS step, least(mine, k) AS i, greatest(mine, k) AS j,
-                     mine <= k AS first)),
-                 transform(filter(sequence(0L, next_chunks), k -> k < next_chunks), k -> struct(
-                     slab AS s, 1 AS step, mine AS i, k AS j, true AS first)),
-                 transform(filter(sequence(0L, chunks_before), k -> k < chunks_before), k -> struct(
-                     slab - 1 AS s, 1 AS step, k AS i, mine AS j, false AS first)))""")))
-             .select("size", "block", "tile.*", "leader", "copies", "unit"))
-
-    def join(key, table):
-        size, block, _, i, step, j = (k.as_py() for k in key)
-        first = table["first"].to_numpy()
-        ids, copies = table["leader"].to_numpy(), table["copies"].to_numpy()
-        x = table["unit"].combine_chunks().flatten().to_numpy().reshape(len(ids), size)
-        parts = np.array_split(np.arange(size), min(blocks, size))
-        share = budget * blocks / len(parts)
-        if step == 0 and i == j:
-            left = right = np.arange(len(ids))
-        else:
-            left, right = np.flatnonzero(first), np.flatnonzero(~first)
-        links, root = _link_tile(x, ids, copies, left, right, parts, block, share, cosine)
-        hit = np.flatnonzero(links)
-        return pa.table({"leader": pa.array(ids[hit]), "links": pa.array(links[hit]),
-                         "root": pa.array(root[hit])})
-
-    return (tiles.groupBy("size", "block", "s", "i", "step", "j")
-            .applyInArrow(join, "leader long, links long, root long"))
-
-
-def _close(x: np.ndarray, y: np.ndarray, part: np.ndarray, share: float) -> np.ndarray:
-    a, b = x[:, part], y[:, part]
-    gap = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T)
-    return gap <= share + _SLACK
-
-
-def _link_tile(x, ids, copies, left, right, parts, block, share, cosine,
-               step: int = 512) -> tuple[np.ndarray, np.ndarray]:
+                heads = [batch.column(c).to_numpy()[own] for c in ("leader", "copies")]
+                rows = np.column_stack([*heads, np.ascontiguousarray(x).view(np.int64)]).astype("<i8")
+                if size in waiting:
+                    rows = np.concatenate([waiting[size], rows])
+                while len(rows) >= chunk_rows:
+                    yield write(size, rows[:chunk_rows])
+                    rows = rows[chunk_rows:]
+                waiting[size] = rows
+        for size, rows in waiting.items():
+            if len(rows):
+                yield write(size, rows)
+
+    return groups.select("leader", "copies", "embedding").mapInArrow(store, "size long, chunk string").withColumn(
+        "chunk", F.concat(F.lit(f"{folder}/"), "chunk")).checkpoint()
+
+
+def _link_chunks(chunks: DataFrame, cosine: float, blocks: int) -> DataFrame:
+    """Rows (leader, links, root): partial link counts and forest links."""
+    tiles = (chunks.join(chunks.withColumnRenamed("chunk", "other"), "size")
+             .where("chunk <= other").checkpoint())
+
+    def load(path, size):
+        rows = flat_array(path, "<i8").reshape(-1, size + 2)
+        return rows[:, 0], rows[:, 1], np.ascontiguousarray(rows[:, 2:]).view("<f8")
+
+    def join(batches):
+        for batch in batches:
+            for tile in batch.to_pylist():
+                size, same = tile["size"], tile["chunk"] == tile["other"]
+                ids, copies, x = load(tile["chunk"], size)
+                left = right = np.arange(len(ids))
+                if not same:
+                    ids, copies, x = (np.concatenate(both) for both in zip((ids, copies, x), load(tile["other"], size)))
+                    right = np.arange(len(left), len(ids))
+                links, root = _link_tile(x, ids, copies, left, right, blocks, cosine)
+                hit = np.flatnonzero(links)
+                yield pa.RecordBatch.from_arrays([pa.array(v[hit]) for v in (ids, links, root)],
+                                                 names=["leader", "links", "root"])
+
+    # The list of tiles is short, but each of them is much work.
+    return (tiles.coalesce(1).repartition(max(1, min(tiles.count(), MOST_TASKS)))
+            .mapInArrow(join, "leader long, links long, root long"))
+
+
+def _near_in_a_block(x: np.ndarray, y: np.ndarray, blocks: int, cosine: float) -> np.ndarray:
+    """Which pairs stay within a block's share of the allowed distance."""
+    near = np.zeros((len(x), len(y)), dtype=bool)
+    parts = np.array_split(np.arange(x.shape[1]), min(blocks, x.shape[1]))
+    share = (2 - 2 * cosine) / len(parts)
+    for part in parts:
+        a, b = x[:, part], y[:, part]
+        # |a - b|^2 <= share, with the squares as further coordinates of a and b
+        a = np.column_stack([a, (a * a).sum(axis=1), np.ones(len(a))])
+        b = np.column_stack([-2 * b, np.ones(len(b)), (b * b).sum(axis=1)])
+        near |= a @ b.T <= share + _SLACK
+    return near
+
+
+def _link_tile(x, ids, copies, left, right, blocks, cosine, step: int = 512) -> tuple[np.ndarray, np.ndarray]:
     """Count the verified links of two chunks and join linked rows.
 
     Works through strips of bounded size. Returns the links of every row,
@@ -169,23 +179,18 @@ def _link_tile(x, ids, copies, left, right, parts, block, share, cosine,
     same = left is right
     for a in range(0, len(left), step):
         rows = left[a:a + step]
-        for b in range(a if same else 0, len(right), 8 * step):
-            cols = right[b:b + 8 * step]
-            near = _close(x[rows], x[cols], parts[block], share)
+        for b in range(a if same else 0, len(right), step):
+            cols = right[b:b + step]
+            near = _near_in_a_block(x[rows], x[cols], blocks, cosine)
             if same:
                 near &= rows[:, None] < cols
-            r, c = np.nonzero(near)
-            if not len(r):
+            r0, c0 = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+            if not len(r0):
                 continue
-            r0, c0 = np.unique(r), np.unique(c)
-            sub = near[np.ix_(r0, c0)] & (x[rows[r0]] @ x[cols[c0]].T >= cosine)
-            for earlier in range(block):
-                if not sub.any():
-                    break
-                sub &= ~_close(x[rows[r0]], x[cols[c0]], parts[earlier], share)
+            rr, cc = rows[r0], cols[c0]
+            sub = near[np.ix_(r0, c0)] & (x[rr] @ x[cc].T >= cosine)
             if not sub.any():
                 continue
-            rr, cc = rows[r0], cols[c0]
             np.add.at(links, rr, sub @ copies[cc])
             np.add.at(links, cc, copies[rr] @ sub)
             label = _merge(label, rr, cc, sub)

@@ -209,6 +209,15 @@ def test_vector_links_match_all_pairs(spark):
     assert vector_dedup.link_vectors(df.where("vec_id < 0")).count() == 0
 
 
+def test_vectors_are_stored_once_however_many_chunks_they_meet(spark, tmp_path):
+    groups = spark.createDataFrame([(i, 1, v) for i, v in _vectors()[:60]], "leader long, copies long, embedding array<double>")
+    chunks = vector_dedup._store_chunks(groups.coalesce(1), str(tmp_path / "chunks"), chunk_rows=7)
+    assert chunks.columns == ["size", "chunk"] and chunks.count() == 9
+    assert sum(f.stat().st_size for f in (tmp_path / "chunks").iterdir()) == 60 * (16 + 2) * 8
+    plan = vector_dedup._link_chunks(chunks, 0.95, 8)._jdf.queryExecution().analyzed().toString()
+    assert "embedding" not in plan and "unit" not in plan
+
+
 def test_short_vectors_link_like_all_pairs(spark):
     rng = np.random.default_rng(6)
     for size in (2, 3, 5):
