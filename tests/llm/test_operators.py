@@ -124,6 +124,13 @@ def test_both_texts_of_a_repeated_id_keep_their_links(spark):
     assert got == [(3, 3), (5, 3), (5, 5), (7, 5), (8, 3)]
 
 
+def test_texts_without_possible_partners_are_dropped_before_the_join(spark):
+    docs = spark.range(-2000, 2000).selectExpr("id AS doc_id", "'text' AS text")
+    wanted = docs.where("doc_id % 10 = 0").selectExpr("doc_id AS leader")
+    left = {r["doc_id"] for r in shingle_join._likely_wanted(docs, wanted).collect()}
+    assert set(range(-2000, 2000, 10)) <= left and len(left) < 410
+
+
 def test_lines_keep_their_first_occurrence(spark, nothing):
     long = " ".join(WORDS * 3)
     rows = [(1, f"{long}\nOnly here\n\nshared line"), (2, f"Shared LINE \n{long} extra\nmine"),
