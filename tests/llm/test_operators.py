@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from frostline.llm import (line_dedup, packing, piece_transducer, quality, shingle_join,
                            suffix_model, token_files, top_k_search, url_filter, vector_dedup)
 from frostline.llm.components import connected_components
+from frostline.session import RELEASE_CONF, shuffles_released
 
 WORDS = "ab cd ef gh ij kl mn op qr st uv wx yz aa bb cc dd ee ff gg hh ii jj kk".split()
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -184,6 +185,25 @@ def test_few_unrelated_lines_are_compared_in_full(spark):
     assert {(i + 50, i) for i in range(50)} <= left and len(left) < 60
 
 
+def test_only_lines_that_met_a_possible_partner_are_stored(spark):
+    """Lines of 100 invented words that all begin alike: 60 unlike ones, and near copies of the first ten."""
+    rng = random.Random(8)
+    made = [[1, 2, 3, *(rng.randrange(1 << 31) for _ in range(97))] for _ in range(60)]
+    copies = [[w + 1 if i % 10 == 5 else w for i, w in enumerate(words)] for words in made[:10]]
+    texts = spark.createDataFrame(list(enumerate(made + copies)), "line long, words array<int>")
+    keys = line_dedup._keys(texts, 0.8).withColumn("key", F.explode("keys"))
+    met = {r["line"] for r in line_dedup._met(keys, 0.8).select("own.line").distinct().collect()}
+    assert met == {*range(10), *range(60, 70)}
+
+
+def test_shuffle_files_go_when_a_step_ends(spark):
+    before = spark.conf.get(RELEASE_CONF)
+    with shuffles_released(spark):
+        assert spark.conf.get(RELEASE_CONF) == "true"
+        rows = spark.range(1000).repartition(4, "id").checkpoint()
+    assert spark.conf.get(RELEASE_CONF) == before and rows.count() == 1000
+
+
 def test_a_changed_word_in_a_very_long_line_is_found(spark):
     """A line of 33,000 invented words and its copy with one word changed."""
     rng = random.Random(2)
