@@ -376,6 +376,42 @@ def test_contexts_grow_while_some_are_kept(spark):
     assert _check_tree(spark, 99) > 3
 
 
+def test_many_context_lengths_need_few_exchanges(spark, monkeypatch):
+    """Made-up texts: how each ends depends on its first word, 1 to 20 words before."""
+    texts = [[f"start{i % 2}", *(f"w{n}-{k}" for k in range(n)), f"end{i % 2}"] for n in range(1, 21) for i in range(8)]
+    alone, judge = [], suffix_model._judge_frequent
+    monkeypatch.setattr(suffix_model, "_judge_frequent", lambda answer: alone.append(1) or judge(answer))
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = suffix_model.score_documents(df, F.col("doc_id") % 8 == 0).collect()
+    ended = [[*t, None] for t in texts]
+    expected, depth = _tree_scores([t for i, t in enumerate(ended) if i % 8], ended, 99)
+    assert [r["score"] for r in sorted(rows)] == pytest.approx(expected, abs=1e-6)
+    assert depth > 20 and len(alone) < 5  # lengths tested one by one
+
+
+def test_longer_contexts_are_tested_as_one_by_one():
+    """Made-up tokens: testing eight lengths at once changes what eight single tests do."""
+    rng = np.random.default_rng(5)
+    n = 3000
+    before = rng.integers(1, 3, (n, 8)).astype("<u4")
+    for row in np.flatnonzero(rng.random(n) < 0.2):
+        before[row, rng.integers(8):] = 0
+    context, counts = rng.integers(0, 5, n).astype("<u8"), (rng.random(n) < 0.8).astype("<u4")
+    word = ((before[:, 2] + before[:, 5] * context + (rng.random(n) < 0.1)) % 5 + 1).astype("<u4")
+    (row, _, p), left, _, _ = suffix_model._grow(context, word, counts, np.full(n, 0.2), before)
+    got, expected, still = np.full(n, 0.2), np.full(n, 0.2), np.arange(n)
+    got[row] = p
+    for step in range(9):
+        if step:
+            still = still[before[still, step - 1] > 0]
+            context = context * np.uint64(3) + before[:, step - 1]
+        (row, _, p), grown, _, _ = suffix_model._grow(
+            context[still], word[still], counts[still], expected[still], before[still, :0])
+        expected[still[row]] = p
+        still = still[np.sort(grown)]
+    assert (got != 0.2).any() and got == pytest.approx(expected) and sorted(left) == sorted(still)
+
+
 def test_pieces_match_the_model_and_decode(docs):
     import sentencepiece
     model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
