@@ -376,6 +376,14 @@ def test_contexts_grow_while_some_are_kept(spark):
     assert _check_tree(spark, 99) > 3
 
 
+def test_line_dedup_leaves_no_words_behind(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(line_dedup, "run_root", lambda spark, label: str(tmp_path))
+    df = spark.createDataFrame([(1, "ab cd ef gh ij\nkl mn"), (2, "ab cd ef gh kl\nab cd ef gh ij")], "doc_id long, text string")
+    rows = line_dedup.remove_repeated_lines(df)
+    assert [r["lines_removed"] for r in sorted(rows.collect())] == [0, 2]
+    assert os.listdir(tmp_path) == ["first"]  # not the lines, nor the keys by which they met
+
+
 def test_many_context_lengths_need_few_exchanges(spark, monkeypatch):
     """Made-up texts: how each ends depends on its first word, 1 to 20 words before."""
     texts = [[f"start{i % 2}", *(f"w{n}-{k}" for k in range(n)), f"end{i % 2}"] for n in range(1, 21) for i in range(8)]
